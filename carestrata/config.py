@@ -110,13 +110,16 @@ NUMERIC_FEATURES: tuple[str, ...] = (
 )
 CATEGORICAL_FEATURES: tuple[str, ...] = ("age_band", "gender", "state")
 
-# Count and flag columns of the member feature table.
+# Count columns of the member feature table (histograms, event profiles).
 COUNT_COLUMNS: tuple[str, ...] = (
     "inpatient_visits", "outpatient_visits", "er_visits", "total_visits", "distinct_care_sites",
-    "observation_months", *FLAG_COLUMNS,
-    "drug_exposures", "distinct_drugs", "drug_eras", "distinct_conditions", "distinct_procedures",
+    "observation_months", "drug_exposures", "distinct_drugs", "drug_eras", "distinct_conditions",
+    "distinct_procedures",
 )
 
+# Count and flag columns in table order, inpatient_visits through distinct_procedures.
+COUNT_AND_FLAG_COLUMNS: tuple[str, ...] = MEMBER_FEATURE_COLUMNS[7:]
+
 # Features of the class profile and member z-scores.
 PROFILE_FEATURES: tuple[str, ...] = (
     "total_visits", "inpatient_visits", "drug_eras", "observation_months", "age", "distinct_conditions",

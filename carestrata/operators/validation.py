@@ -73,8 +73,8 @@ def dataset_checks(tables: dict[str, DataFrame], bounds: dict[str, tuple[int, in
                 parts.append(_rows(o, [_check("person_fk", name, F.col("o") == 0, F.col("o"))], names))
         pk = f"{name}_id"
         if pk in df.columns:
-            distinct = df.select(pk).distinct().agg(F.count(F.lit(1)).alias("d"))
-            dup = counted.crossJoin(distinct).select((F.col("rows") - F.col("d")).alias("dup"))
+            distinct = df.select(pk).distinct().count()
+            dup = counted.select((F.col("rows") - F.lit(distinct)).alias("dup"))
             parts.append(_rows(dup, [_check("primary_key", name, F.col("dup") == 0, F.col("dup"))], names))
     return _report(parts)
 
@@ -110,13 +110,12 @@ def feature_table_checks(features: DataFrame, person: DataFrame) -> DataFrame:
         F.sum(null_cells(features)).alias("nulls"),
         F.min("person_id").alias("kmin"), F.max("person_id").alias("kmax"),
     )
-    members = person.select("person_id").where(F.col("person_id").isNotNull()).distinct().agg(
-        F.count(F.lit(1)).alias("members"))
-    distinct_rows = features.distinct().agg(F.count(F.lit(1)).alias("drows"))
+    members = person.select("person_id").where(F.col("person_id").isNotNull()).distinct().count()
+    distinct_rows = features.distinct().count()
     declared = MEMBER_FEATURE_TYPES
     bad = [f.name for f in features.schema.fields if f.name in declared and f.dataType != declared[f.name]]
     bad += [c for c in MEMBER_FEATURE_COLUMNS if c not in features.columns]
-    one = a.crossJoin(members).crossJoin(distinct_rows)
+    one = a.select("*", F.lit(members).alias("members"), F.lit(distinct_rows).alias("drows"))
     names = ["check", "passed", "detail"]
     rows = [
         (F.lit("rows_match_members"), (F.col("rows") == F.col("keys")) & (F.col("keys") == F.col("members")),
@@ -167,9 +166,11 @@ def score_checks(table: DataFrame, scores: DataFrame, production: str = SPLITS.r
         F.count_if(F.col("e").isNotNull() & F.col("g").isNull()).alias("missing"),
         F.count_if(F.col("e").isNull()).alias("extra"),
         F.count_if(F.col("g") > 1).alias("duplicated"))
-    p = scores.agg(F.count_if(F.col("proba_low").isNull() | F.col("proba_medium").isNull()
-                              | F.col("proba_high").isNull()).alias("null_p"))
-    one = a.crossJoin(m).crossJoin(p)
+    null_p = scores.where(F.col("proba_low").isNull() | F.col("proba_medium").isNull()
+                          | F.col("proba_high").isNull()).count()
+    mm = m.first()
+    one = a.select("*", F.lit(mm["missing"]).alias("missing"), F.lit(mm["extra"]).alias("extra"),
+                   F.lit(mm["duplicated"]).alias("duplicated"), F.lit(null_p).alias("null_p"))
     names = ["check", "passed", "detail"]
     rows = [
         (F.lit("no_null_split"), F.col("null_split") == 0, F.col("null_split").cast("string")),
