@@ -127,3 +127,27 @@ def bucketed_row_number(df: DataFrame, group_col: str, order_key: Column, tie_co
     return (ranked.join(F.broadcast(offsets), [group_col, "_bucket"], "inner")
             .withColumn("position", (F.col("_off") + F.col("_rn") - 1).cast("long"))
             .drop("_key", "_bucket", "_rn", "_off"))
+
+
+def global_row_number(df: DataFrame, order: list[Column], scratch_path: str) -> DataFrame:
+    """Add ``position``: 0-based row number of every row in a total order over the whole table.
+
+    Spark's range-partitioned sort orders the rows across partitions (boundaries are sampled
+    on the full sort key, so ties in the first column split on the next).  Each row records its
+    sorted partition and its id inside it; the rows are written once, so the per-partition
+    counts and the ids come from the same stored data even if an executor is lost.  Positions
+    are the partition's offset (a running sum over one row per partition, broadcast) plus the
+    row's place in its partition.  ``order`` must be a total order (end with a unique key).
+    """
+    spark = df.sparkSession
+    marked = df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"),
+                                       F.monotonically_increasing_id().alias("_mid"))
+    marked.write.mode("overwrite").parquet(scratch_path)
+    stored = spark.read.parquet(scratch_path)
+    per_part = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    # One row per sorted partition: the running sum is over the partition count, not the data.
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", "_m0", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    return (stored.join(F.broadcast(offsets), "_pid")
+            .withColumn("position", (F.col("_off") + F.col("_mid") - F.col("_m0")).cast("long"))
+            .drop("_pid", "_mid", "_m0", "_off"))
