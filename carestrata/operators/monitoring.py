@@ -243,3 +243,86 @@ def bias_windows(labelled: DataFrame, seconds: int = 3600, facet_field: int = GE
             F.when(rate_r != 0, rate_f / rate_r).alias("disparate_impact"),
             (rec_r - rec_f).alias("recall_difference")))
     return w.select("window_start", F.inline(F.array(*structs)))
+
+
+# ----------------------------------------------------------------------------------------------
+# Data quality against a baseline
+
+CONSTRAINT_CHECKS = ("completeness", "data_type", "non_negative")
+
+
+def feature_constraints(matrix: DataFrame, names: list[str], features_col: str = "features") -> DataFrame:
+    """Constraints suggested by a baseline matrix (one ``array<double>`` row per member).
+
+    Per input: ``data_type`` (Integral when every value is whole, else Fractional),
+    ``completeness`` (share of rows with a non-null, non-NaN value), ``non_negative``, and the
+    observed ``min`` / ``max``.  The inputs are exploded and aggregated by position, so the
+    shuffle carries one partial row per (task, input), not the rows themselves.
+    """
+    rows = matrix.agg(F.count(F.lit(1)).alias("n")).select("n")
+    long = matrix.select(F.posexplode(features_col).alias("i", "x"))
+    good = F.col("x").isNotNull() & ~F.isnan("x")
+    stats = long.groupBy("i").agg(
+        F.count_if(good).alias("present"),
+        F.count_if(good & (F.col("x") != F.floor("x"))).alias("fractional"),
+        F.min(F.when(good, F.col("x"))).alias("min"), F.max(F.when(good, F.col("x"))).alias("max"))
+    name_map = F.array(*[F.lit(n) for n in names])
+    return stats.crossJoin(F.broadcast(rows)).select(
+        F.element_at(name_map, (F.col("i") + 1).cast("int")).alias("feature"),
+        F.when(F.col("fractional") > 0, "Fractional").otherwise("Integral").alias("data_type"),
+        (F.col("present") / F.col("n")).alias("completeness"),
+        F.coalesce(F.col("min") >= 0, F.lit(True)).alias("non_negative"),
+        "min", "max").orderBy(F.array_position(name_map, F.col("feature")))
+
+
+def constraint_violations(log: DataFrame, constraints: DataFrame, fields: list[str], seconds: int = 3600) -> DataFrame:
+    """Per window, input and check: the captured requests measured against the constraints.
+
+    A request that is not exactly ``len(fields)`` numbers counts as missing every input.
+    ``completeness`` fails when the window's share of present values is below the baseline's,
+    ``data_type`` when an Integral input carries a fractional value, ``non_negative`` when a
+    non-negative input carries a negative one.  Inputs are matched to request fields by name;
+    fields without a constraint, and inputs the request layout does not carry, are not checked.  ``violated_features`` counts the window's
+    inputs failing at least one check.
+    """
+    d = log.dropDuplicates(["event_id"]).select(
+        window_start(F.col("ts"), seconds).alias("window_start"),
+        F.split(F.col("request"), ",").alias("parts"))
+    d = d.select("window_start", F.when(F.size("parts") == len(fields),
+                                       F.transform("parts", lambda x: x.try_cast("double"))).alias("v"))
+    totals = d.groupBy("window_start").agg(F.count(F.lit(1)).alias("requests"))
+    good = F.col("x").isNotNull() & ~F.isnan("x")
+    per = (d.where(F.col("v").isNotNull()).select("window_start", F.posexplode("v").alias("i", "x"))
+           .groupBy("window_start", "i").agg(
+               F.count_if(good).alias("present"),
+               F.count_if(good & (F.col("x") != F.floor("x"))).alias("fractional"),
+               F.count_if(good & (F.col("x") < 0)).alias("negative")))
+    field_map = F.array(*[F.lit(n) for n in fields])
+    per = per.select("window_start", F.element_at(field_map, (F.col("i") + 1).cast("int")).alias("feature"),
+                     "present", "fractional", "negative")
+    # Constraints are one row per model input, so their size is bounded by the vocabulary.
+    checked = constraints.where(F.col("feature").isin(fields)).select("feature", "data_type", "completeness",
+                                                                        "non_negative")
+    grid = totals.crossJoin(F.broadcast(checked))
+    j = grid.join(per, ["window_start", "feature"], "left").fillna(0, ["present", "fractional", "negative"])
+    share = F.col("present") / F.col("requests")
+    checks = F.array(
+        F.struct(F.lit("completeness").alias("check"), (F.col("requests") - F.col("present")).alias("failing"),
+                 share.alias("observed"), F.col("completeness").alias("expected"),
+                 (share < F.col("completeness") - 1e-12).alias("violated")),
+        F.struct(F.lit("data_type").alias("check"),
+                 F.when(F.col("data_type") == "Integral", F.col("fractional")).otherwise(F.lit(0)).alias("failing"),
+                 F.when(F.col("present") > 0, 1 - F.col("fractional") / F.col("present")).alias("observed"),
+                 F.when(F.col("data_type") == "Integral", 1.0).otherwise(0.0).alias("expected"),
+                 ((F.col("data_type") == "Integral") & (F.col("fractional") > 0)).alias("violated")),
+        F.struct(F.lit("non_negative").alias("check"),
+                 F.when(F.col("non_negative"), F.col("negative")).otherwise(F.lit(0)).alias("failing"),
+                 F.when(F.col("present") > 0, 1 - F.col("negative") / F.col("present")).alias("observed"),
+                 F.when(F.col("non_negative"), 1.0).otherwise(0.0).alias("expected"),
+                 (F.col("non_negative") & (F.col("negative") > 0)).alias("violated")))
+    long = j.select("window_start", "feature", "requests", F.inline(checks))
+    per_feature = long.groupBy("window_start", "feature").agg(F.bool_or("violated").alias("any_violated"))
+    counts = per_feature.groupBy("window_start").agg(F.count_if("any_violated").alias("violated_features"))
+    return long.join(counts, "window_start").select(
+        "window_start", "feature", "check", "requests", F.col("failing").cast("long").alias("failing"),
+        "observed", "expected", "violated", "violated_features")

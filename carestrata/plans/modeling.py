@@ -347,3 +347,43 @@ def baseline_statistics(spark: SparkSession, data_dir: str, accuracy: int = 1000
     out = out.orderBy("i").drop("i")
     out.write.mode("overwrite").json(s.output_path("baseline_statistics"))
     return out
+
+
+def suggested_constraints_stage(s: Study) -> DataFrame:
+    """Constraints on each model input suggested by the train split (stored stage)."""
+    def build():
+        fm = feature_matrix_stage(s).where(F.col("split") == TRAIN)
+        return mon.feature_constraints(fm, vocabulary(s).feature_names)
+    return s.stage("suggested_constraints", build)
+
+
+def suggest_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input: data type, completeness, non-negativity and range on the train split."""
+    s = _study(spark, data_dir)
+    out = suggested_constraints_stage(s)
+    out.write.mode("overwrite").json(s.output_path("suggested_constraints"))
+    return out
+
+
+def feature_importance(spark: SparkSession, data_dir: str, run: str | None = None, top: int = 15) -> DataFrame:
+    """The ``top`` model inputs of a run (default: the champion) by importance.
+
+    Tree models report MLlib's impurity-gain importances (for the one-per-class booster, the mean
+    of the three models' importances); the logistic model reports each input's largest absolute
+    coefficient over the three classes.  Values are normalised to sum to one.  The importance
+    vector is as long as the model vocabulary, so reading it on the driver is bounded.
+    """
+    s = _study(spark, data_dir)
+    run = run or champion(s)["run"]
+    model = ml.TierModel.load(spark, model_path(s, run))
+    names = vocabulary(s).feature_names
+    if model.spec.model == "logreg":
+        m = model.parts[0].coefficientMatrix.toArray()
+        raw = [float(max(abs(m[k][i]) for k in range(m.shape[0]))) for i in range(m.shape[1])]
+    else:
+        vecs = [p.featureImportances.toArray() for p in model.parts]
+        raw = [float(sum(v[i] for v in vecs) / len(vecs)) for i in range(len(names))]
+    total = sum(raw) or 1.0
+    ranked = sorted(zip(names, raw), key=lambda nv: (-nv[1], nv[0]))[:top]
+    rows = [(run, n, v / total, k + 1) for k, (n, v) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "run string, feature string, importance double, rank int")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from carestrata.operators import monitoring as mon
 from carestrata.operators.features import demographics
 from carestrata.plans.claims import _study
+from carestrata.plans.modeling import suggested_constraints_stage
+from carestrata.streaming.capture import request_field_names
 
 
 def ground_truth_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +77,18 @@ def model_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.bias_windows(ground_truth_join(spark, data_dir), 3600)
+
+
+def data_quality_violations(spark: SparkSession, data_dir: str, seconds: int = 3600) -> DataFrame:
+    """Hourly check of the captured requests against the constraints suggested by the train split.
+
+    One row per (window, input, check) with the failing requests, the observed and expected
+    values, whether the check failed, and how many inputs failed any check in that window.
+    """
+    s = _study(spark, data_dir)
+    states = [r["state"] for r in s.tables["locations"].select("state").distinct().collect()]
+    out = mon.constraint_violations(s.tables["inference_log"], suggested_constraints_stage(s),
+                                    request_field_names(states), seconds)
+    path = s.output_path("data_quality_violations")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
