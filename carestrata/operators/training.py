@@ -28,11 +28,18 @@ def risk_labels(scores: DataFrame) -> DataFrame:
 
 
 def labelled_cohort(t: dict[str, DataFrame], windows: StudyWindows = WINDOWS, spec: SplitSpec = SPLITS,
-                    eras_require_visit: bool = False, cohort_df: DataFrame | None = None) -> DataFrame:
-    """person_id, score, risk_class, split for every cohort member."""
-    if cohort_df is None:
-        _, cohort_df = cohort(t, windows)
-    scores = fx.outcome_scores(cohort_df, t["visit_occurrence"], t["drug_era"], windows.outcome, eras_require_visit)
+                    eras_require_visit: bool = False, cohort_df: DataFrame | None = None,
+                    scores: DataFrame | None = None) -> DataFrame:
+    """person_id, score, risk_class, split for every cohort member.
+
+    The labels read the scores twice (tercile thresholds, then the classes) and the split reads
+    them three more times, so callers pass ``scores`` already stored when the tables are large.
+    """
+    if scores is None:
+        if cohort_df is None:
+            _, cohort_df = cohort(t, windows)
+        scores = fx.outcome_scores(cohort_df, t["visit_occurrence"], t["drug_era"], windows.outcome,
+                                   eras_require_visit)
     return stratified_split(risk_labels(scores), spec=spec)
 
 

@@ -35,10 +35,16 @@ def cohort_stage(s: Study) -> DataFrame:
     return s.stage("cohort", lambda: tr.cohort(s.tables, s.windows)[1])
 
 
+def outcome_scores_stage(s: Study) -> DataFrame:
+    """Outcome-window utilisation and score of every cohort member (stored once, read five times)."""
+    return s.stage("outcome_scores", lambda: fx.outcome_scores(
+        cohort_stage(s), s.tables["visit_occurrence"], s.tables["drug_era"], s.windows.outcome))
+
+
 def labels_stage(s: Study) -> DataFrame:
     """person_id, score, risk_class, split of the cohort."""
     return s.stage("labels", lambda: tr.labelled_cohort(s.tables, s.windows, s.split,
-                                                        cohort_df=cohort_stage(s)))
+                                                        scores=outcome_scores_stage(s)))
 
 
 def training_stage(s: Study) -> DataFrame:
@@ -176,9 +182,10 @@ def censored_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_scores(spark: SparkSession, data_dir: str, eras_require_visit: bool = False) -> DataFrame:
     s = _study(spark, data_dir)
-    return fx.outcome_scores(cohort_stage(s), s.tables["visit_occurrence"], s.tables["drug_era"],
-                             s.windows.outcome, eras_require_visit).select(
-        "person_id", "total_visits", "inpatient_visits", "drug_eras", "score")
+    scores = (outcome_scores_stage(s) if not eras_require_visit else
+              fx.outcome_scores(cohort_stage(s), s.tables["visit_occurrence"], s.tables["drug_era"],
+                                s.windows.outcome, eras_require_visit))
+    return scores.select("person_id", "total_visits", "inpatient_visits", "drug_eras", "score")
 
 
 def risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
