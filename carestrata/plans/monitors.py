@@ -13,8 +13,15 @@ from carestrata.streaming.capture import request_field_names
 
 
 def ground_truth_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured predictions with their latest label, stored once for every monitor that reads it.
+
+    Each metric job reads the labelled traffic several times (AUC reads it for the score counts,
+    the bucket totals and the macro mean), so the de-duplication and join run once and the
+    monitors scan the stored result.
+    """
     s = _study(spark, data_dir)
-    return mon.labelled_traffic(s.tables["inference_log"], s.tables["ground_truth"])
+    return s.stage("labelled_traffic",
+                   lambda: mon.labelled_traffic(s.tables["inference_log"], s.tables["ground_truth"]))
 
 
 def _labelled(spark, data_dir, group: str):
