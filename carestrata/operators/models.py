@@ -38,6 +38,7 @@ class RunSpec:
     model: str  # "logreg", "rf" or "boost"
     c: float = 1.0
     max_iter: int = 5000
+    tol: float = 1e-6  # relative change of the logistic loss at which L-BFGS stops
     trees: int = 300
     depth: int = 6
     min_leaf: int = 5
@@ -130,12 +131,31 @@ def argmax_class() -> Column:
     return F.element_at(F.array(*[F.lit(c) for c in CLASSES]), F.array_position(p, F.array_max(p)).cast("int"))
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sized_for_training(train: DataFrame, n_features: int, target_bytes: int = TARGET_PARTITION_BYTES) -> DataFrame:
+    """Coalesce the training rows to partitions of about ``target_bytes`` of feature vectors.
+
+    Every L-BFGS iteration is a few Spark jobs over all partitions, so many tiny partitions cost
+    scheduling time on each of hundreds of passes, while a large train split keeps one
+    partition per ``target_bytes`` and all executors busy.  Tree learners keep the input's
+    partitioning: they parallelise node statistics over partitions, and their sampling depends
+    on it.
+    """
+    rows = train.count()
+    per_row = 8 * (n_features + 4)
+    wanted = max(1, -(-rows * per_row // target_bytes))
+    current = train.rdd.getNumPartitions()
+    return train.coalesce(wanted) if wanted < current else train
+
+
 def fit(spec: RunSpec, train: DataFrame, validation: DataFrame | None = None) -> TierModel:
     """Fit one run on the train frame (person_id, label, features)."""
     if spec.model == "logreg":
         n = train.count()
         lr = LogisticRegression(family="multinomial", regParam=1.0 / (spec.c * max(n, 1)), elasticNetParam=0.0,
-                                standardization=False, maxIter=spec.max_iter, tol=1e-8)
+                                standardization=False, maxIter=spec.max_iter, tol=spec.tol)
         return TierModel(spec, [lr.fit(train)])
     if spec.model == "rf":
         w = balanced_weights(train)

@@ -108,7 +108,10 @@ def fitted(s: Study, spec: ml.RunSpec) -> ml.TierModel:
     """The stored model of a run, fitted on the train split and saved on first use."""
     path = model_path(s, spec.run)
     if not lake.exists(s.spark, f"{path}/spec.json"):
-        train = _labelled_frame(s, (TRAIN,)).cache()
+        train = _labelled_frame(s, (TRAIN,))
+        if spec.model == "logreg":
+            train = ml.sized_for_training(train, len(vocabulary(s).feature_names))
+        train = train.cache()
         model = ml.fit(spec, train)
         model.save(s.spark, path)
         if spec.model == "boost":
