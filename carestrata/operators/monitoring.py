@@ -190,17 +190,19 @@ def threshold_alarms(windows: DataFrame, min_errors: int = 1, latency_threshold_
 
 
 def traffic_summary(windows: DataFrame, hours: int = 3) -> DataFrame:
-    """The last ``hours`` of window points with HH:mm labels, totals and the mean of window means."""
-    latest = windows.agg(F.max("window_start").alias("m")).first()["m"]
-    if latest is None:
-        return windows.select("window_start", F.lit(None).cast("string").alias("label"), "requests",
-                              "mean_latency_us", F.lit(None).cast("long").alias("total_requests"),
-                              F.lit(None).cast("double").alias("mean_of_means")).limit(0)
-    kept = windows.where(F.col("window_start") > F.lit(latest) - F.expr(f"INTERVAL {hours} HOURS"))
-    tot = kept.agg(F.sum("requests").alias("t"), F.avg("mean_latency_us").alias("mm")).first()
-    return kept.select("window_start", F.date_format("window_start", "HH:mm").alias("label"), "requests",
-                       "mean_latency_us", F.lit(tot["t"]).cast("long").alias("total_requests"),
-                       F.lit(tot["mm"]).cast("double").alias("mean_of_means"))
+    """The last ``hours`` of window points with HH:mm labels, totals and the mean of window means.
+
+    One plan: the latest window and the totals are one-row aggregates cross-joined back, so the
+    windows' exchange is reused and the log is scanned once.
+    """
+    latest = windows.agg(F.max("window_start").alias("_latest"))
+    kept = windows.crossJoin(latest).where(
+        F.col("window_start") > F.col("_latest") - F.expr(f"INTERVAL {hours} HOURS")).drop("_latest")
+    totals = kept.agg(F.sum("requests").cast("long").alias("total_requests"),
+                      F.avg("mean_latency_us").cast("double").alias("mean_of_means"))
+    return kept.crossJoin(totals).select(
+        "window_start", F.date_format("window_start", "HH:mm").alias("label"), "requests", "mean_latency_us",
+        "total_requests", "mean_of_means")
 
 
 def quality_windows(labelled: DataFrame, seconds: int = 3600) -> DataFrame:

@@ -208,16 +208,23 @@ def length_of_stay(visits: DataFrame) -> DataFrame:
 
 
 def care_site_concentration(visits: DataFrame, k: int = 10) -> DataFrame:
-    """Distinct sites and the top-1 and top-k shares of all visit rows (null sites in the total)."""
-    per_site = visits.where(F.col("care_site_id").isNotNull()).groupBy("care_site_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    top = per_site.orderBy(F.desc("n"), "care_site_id").limit(k).agg(
-        F.max("n").alias("top1"), F.sum("n").alias("topk")).first()
-    total = visits.count()
-    return per_site.agg(F.count(F.lit(1)).alias("distinct_sites")).select(
+    """Distinct sites and the top-1 and top-k shares of all visit rows (null sites in the total).
+
+    Both one-row aggregates read the same per-site counts inside one plan, so Spark reuses that
+    exchange and the visit table is scanned once.
+    """
+    per_site = visits.groupBy("care_site_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_site.agg(F.sum("n").alias("total"),
+                          F.count_if(F.col("care_site_id").isNotNull()).alias("distinct_sites"))
+    # The null site sorts last and is excluded in the aggregate, not by a filter that the
+    # optimizer would push below the per-site counts (which would stop the exchange reuse).
+    site_n = F.when(F.col("care_site_id").isNotNull(), F.col("n"))
+    top = (per_site.orderBy(F.col("care_site_id").isNull(), F.desc("n"), "care_site_id").limit(k)
+           .agg(F.coalesce(F.max(site_n), F.lit(0)).alias("top1"), F.coalesce(F.sum(site_n), F.lit(0)).alias("topk")))
+    return totals.crossJoin(top).select(
         "distinct_sites",
-        F.try_divide(F.lit(top["top1"] or 0).cast("double"), F.lit(total)).alias("share_top1"),
-        F.try_divide(F.lit(top["topk"] or 0).cast("double"), F.lit(total)).alias("share_top10"))
+        F.try_divide(F.col("top1").cast("double"), F.coalesce(F.col("total"), F.lit(0))).alias("share_top1"),
+        F.try_divide(F.col("topk").cast("double"), F.coalesce(F.col("total"), F.lit(0))).alias("share_top10"))
 
 
 def top_values(lists: list[tuple[str, DataFrame, int]]) -> DataFrame:
