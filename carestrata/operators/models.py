@@ -137,11 +137,10 @@ TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 def sized_for_training(train: DataFrame, n_features: int, target_bytes: int = TARGET_PARTITION_BYTES) -> DataFrame:
     """Coalesce the training rows to partitions of about ``target_bytes`` of feature vectors.
 
-    Every L-BFGS iteration is a few Spark jobs over all partitions, so many tiny partitions cost
-    scheduling time on each of hundreds of passes, while a large train split keeps one
-    partition per ``target_bytes`` and all executors busy.  Tree learners keep the input's
-    partitioning: they parallelise node statistics over partitions, and their sampling depends
-    on it.
+    Every L-BFGS iteration and every boosting round is a few Spark jobs over all partitions, so
+    many tiny partitions cost scheduling time on each of hundreds of passes, while a large
+    train split keeps one partition per ``target_bytes`` and all executors busy.  The random
+    forest keeps the input's partitioning: it grows its trees in parallel over partitions.
     """
     rows = train.count()
     per_row = 8 * (n_features + 4)

@@ -109,7 +109,7 @@ def fitted(s: Study, spec: ml.RunSpec) -> ml.TierModel:
     path = model_path(s, spec.run)
     if not lake.exists(s.spark, f"{path}/spec.json"):
         train = _labelled_frame(s, (TRAIN,))
-        if spec.model == "logreg":
+        if spec.model in ("logreg", "boost"):
             train = ml.sized_for_training(train, len(vocabulary(s).feature_names))
         train = train.cache()
         model = ml.fit(spec, train)
@@ -174,24 +174,33 @@ class NoChampion(RuntimeError):
     """No run meets the recall floor, or the best run does not beat the baseline."""
 
 
-def champion(s: Study, recall_floor: float = 0.70) -> dict:
+def champion(s: Study, recall_floor: float = 0.70, gate: bool = False) -> dict:
+    """The champion run: the qualifying run (validation High recall >= floor) with the largest
+    validation macro F1, ties to the smaller run name.
+
+    The champion is chosen on validation rows only.  With ``gate`` it must also beat the
+    visit-tercile baseline's test macro F1, which is the check :func:`select_champion` reports
+    and fails on.  The scoring and evaluation jobs use the chosen champion either way, so a
+    failed gate stops the approval step without stopping the reports that show why.
+    """
     board = leaderboard_stage(s)
     best = (board.where(F.col("val_high_recall") >= recall_floor)
             .orderBy(F.desc("val_macro_f1"), "run").limit(1).collect())
     if not best:
         raise NoChampion(f"no run reaches validation High recall >= {recall_floor}")
-    base = baseline_benchmark(s.spark, s).where(F.col("baseline") == "visits_rule").first()["macro_f1"]
     row = best[0].asDict()
-    if not row["test_macro_f1"] > base:
-        raise NoChampion(f"champion {row['run']} test macro F1 {row['test_macro_f1']:.4f} "
-                         f"does not beat the visit-tercile baseline {base:.4f}")
-    row["baseline_test_macro_f1"] = base
+    if gate:
+        base = baseline_benchmark(s.spark, s).where(F.col("baseline") == "visits_rule").first()["macro_f1"]
+        if not row["test_macro_f1"] > base:
+            raise NoChampion(f"champion {row['run']} test macro F1 {row['test_macro_f1']:.4f} "
+                             f"does not beat the visit-tercile baseline {base:.4f}")
+        row["baseline_test_macro_f1"] = base
     return row
 
 
 def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _study(spark, data_dir)
-    c = champion(s)
+    c = champion(s, gate=True)
     return spark.createDataFrame(
         [(c["run"], c["val_macro_f1"], c["val_high_recall"], c["test_macro_f1"], c["baseline_test_macro_f1"])],
         "run string, val_macro_f1 double, val_high_recall double, test_macro_f1 double, "
