@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyspark.sql.functions as F
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from carestrata.llm.tables import stored
 
@@ -49,8 +49,8 @@ def hash_filter(hashes: Column, rows: DataFrame, bits: int = 20) -> list[int]:
     return table
 
 
-def passes_filter(hashes: Column, table: list[int]) -> Column:
+def passes_filter(spark: SparkSession, hashes: Column, table: list[int]) -> Column:
     """Whether a 64-bit hash's slot is marked in a table of :func:`hash_filter`."""
     slot = hashes.bitwiseAND(len(table) * 64 - 1)
-    word = F.lit(table).cast("array<bigint>")[F.shiftright(slot, 6).cast("int")]
-    return F.getbit(word, slot.bitwiseAND(63).cast("int")) == 1
+    marks = spark.createDataFrame([(table,)], "marks array<bigint>").scalar()
+    return F.getbit(F.get(marks, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(63).cast("int")) == 1

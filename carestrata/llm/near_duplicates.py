@@ -144,7 +144,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
     # Only texts that share a bucket are ever compared.
     involved = hash_filter(F.xxhash64("id"), buckets.select("id").distinct())
-    texts = stored(rows.where(passes_filter(F.xxhash64("id"), involved)).join(buckets.select("id").distinct(), "id"))
+    texts = stored(rows.where(passes_filter(rows.sparkSession, F.xxhash64("id"), involved)).join(buckets.select("id").distinct(), "id"))
     links = stored(confirmed(near, texts, size, percent))
     grouped = buckets.join(group_labels(links), "id", "left").withColumn("label", F.coalesce("label", "id"))
     main = (grouped.groupBy("key", "label").agg(F.count("*").alias("size")).groupBy("key")
