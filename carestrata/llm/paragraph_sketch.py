@@ -24,7 +24,6 @@ CELLS = 8  # per table of a fingerprint
 PIECE, OPENING, OPENING_PIECE = 512, 128, 16
 ROUNDS = 16
 CHOSEN = 24  # digests of a long text in a larger sketch, at least half as many
-EMPTY = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,6 +31,10 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def empty_cell() -> Column:
+    return F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
+
+
 def piece_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's pieces; none for an empty or null text."""
     parts = F.regexp_extract_all(text, F.lit(rf"[^\n]{{1,{PIECE}}}"), F.lit(0))
@@ -58,7 +61,7 @@ def sketch(digests: Column, size: Column) -> Column:
     """The cells of all tables, ``size`` cells each."""
     def cells(entries: Column, table: int) -> Column:
         return F.transform(F.sequence(size * table, size * (table + 1) - 1), lambda i: F.aggregate(
-            F.filter(entries, lambda e: e[f"cell{table}"] == i), EMPTY, lambda a, e: combined(a, e, 1)))
+            F.filter(entries, lambda e: e[f"cell{table}"] == i), empty_cell(), lambda a, e: combined(a, e, 1)))
 
     return let(F.transform(digests, lambda d: placed(d, F.lit(1), size)),
                lambda entries: F.concat(*[cells(entries, t) for t in range(TABLES)]))
