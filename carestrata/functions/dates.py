@@ -18,7 +18,7 @@ from carestrata.config import DateWindow
 
 def parse_date_text(col: str | Column) -> Column:
     """Text to ``DateType``; null for anything that is not an ISO or compact calendar date."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\r\n\f\x0b"))
     return F.coalesce(F.try_to_date(c, "yyyy-MM-dd"), F.try_to_date(c, "yyyyMMdd"))
 
 

@@ -21,7 +21,7 @@ GENDER_MALE_FIELD = 23  # 1-based position of gender_Male in the encoded request
 
 def normalised_label(text: Column) -> Column:
     """Trimmed, case-folded label text matched to Low / Medium / High; anything else null."""
-    t = F.lower(F.trim(text))
+    t = F.lower(F.btrim(text, F.lit(" \t\r\n\f\x0b")))
     expr = None
     for c in CLASSES:
         expr = F.when(t == c.lower(), c) if expr is None else expr.when(t == c.lower(), c)
@@ -202,7 +202,7 @@ def traffic_summary(windows: DataFrame, hours: int = 3) -> DataFrame:
                       F.avg("mean_latency_us").cast("double").alias("mean_of_means"))
     return kept.crossJoin(totals).select(
         "window_start", F.date_format("window_start", "HH:mm").alias("label"), "requests", "mean_latency_us",
-        "total_requests", "mean_of_means")
+        "total_requests", "mean_of_means").orderBy("window_start")
 
 
 def quality_windows(labelled: DataFrame, seconds: int = 3600) -> DataFrame:

@@ -310,8 +310,7 @@ def headline_metrics(t: dict[str, DataFrame], features: DataFrame) -> DataFrame:
     visits = t["visit_occurrence"].groupBy("person_id").agg(F.count(F.lit(1)).alias("v"))
     per = spine.join(visits, "person_id", "left").fillna(0, subset=["v"])
     dead = t["death"].select("person_id").distinct().join(spine, "person_id", "left_semi")
-    conds = t["condition_occurrence"].join(spine, "person_id", "left_semi")
-    n_dead, n_conds = dead.count(), conds.count()
+    n_dead, n_conds = dead.count(), t["condition_occurrence"].count()
     prevalences = features.agg(*[F.avg(F.col(f).cast("double")).alias(f"prev_{f}") for f in FLAG_COLUMNS]).first()
     one = per.agg(F.count(F.lit(1)).alias("persons"), F.avg("v").alias("mean_visits"),
                   F.median(F.col("v").cast("double")).alias("median_visits")).select(

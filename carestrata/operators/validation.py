@@ -80,11 +80,12 @@ def dataset_checks(tables: dict[str, DataFrame], bounds: dict[str, tuple[int, in
 
 
 def gate(report: DataFrame) -> None:
-    """Raise :class:`CheckFailed` listing the failed checks, if any."""
-    failed = report.where(~F.col("passed")).limit(50).collect()
+    """Raise :class:`CheckFailed` with the number of failed checks and the first 50, if any."""
+    failures = report.where(~F.col("passed"))
+    failed = failures.limit(50).collect()
     if failed:
         lines = ", ".join(f"{r['check']}:{r['table_name'] if 'table_name' in r else ''}={r['detail']}" for r in failed)
-        raise CheckFailed(f"{len(failed)} check(s) failed: {lines}")
+        raise CheckFailed(f"{failures.count()} check(s) failed: {lines}")
 
 
 def null_cells(df: DataFrame) -> Column:

@@ -21,7 +21,7 @@ def ground_truth_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = _study(spark, data_dir)
     return s.stage("labelled_traffic",
-                   lambda: mon.labelled_traffic(s.tables["inference_log"], s.tables["ground_truth"]))
+                   lambda: mon.labelled_traffic(s.tables["inference_log"], s.tables["ground_truth"]), traffic=True)
 
 
 def _labelled(spark, data_dir, group: str):

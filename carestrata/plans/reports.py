@@ -211,7 +211,7 @@ def register_sql_tables(spark: SparkSession, data_dir: str, database: str = "car
     s = _study(spark, data_dir)
     training_stage(s)
     location = s.path("training_table")
-    database = f"{database}_{s.key}"
+    database = f"{database}_{s.key()}"
     db_location = s.output_path("catalog", f"{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{db_location}'")
     name = "training_table"

@@ -53,11 +53,11 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 def ingest(spark: SparkSession, source_dir: str, lake_dir: str, tables=ALL_TABLES, fmt: str = "parquet") -> DataFrame:
     manifest_path = f"{lake_dir}/_manifest"
-    seen: set[tuple[str, int]] = set()
+    seen: dict[str, tuple[str, int]] = {}
     stored_rows: dict[str, int] = {}
     if lake.exists(spark, manifest_path):
-        for r in spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).collect():
-            seen.add((r["path"], r["size"]))
+        for r in spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).orderBy("ingested_at").collect():
+            seen[r["table_name"]] = (r["path"], r["size"])
             stored_rows[r["table_name"]] = r["rows"]
     out, new_entries = [], []
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -68,7 +68,7 @@ def ingest(spark: SparkSession, source_dir: str, lake_dir: str, tables=ALL_TABLE
         df = read_source(spark, src, name, fmt)
         rows_read = df.count()
         target = f"{lake_dir}/{name}"
-        if (src, size) in seen and lake.exists(spark, target + "/_SUCCESS"):
+        if seen.get(name) == (src, size) and lake.exists(spark, target + "/_SUCCESS"):
             out.append((name, rows_read, stored_rows.get(name, spark.read.parquet(target).count()), True))
             continue
         df.write.mode("overwrite").parquet(target)
@@ -122,8 +122,10 @@ def write_load(spark: SparkSession, records: DataFrame, path: str) -> None:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select("record_id", "load_id", "event_time", *RECORD_COLUMNS)
+    # The folder names hold load ids as text; without a schema "0001" would be read as a number.
+    found = spark.read.parquet(path).schema
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "load_id" else f for f in found])
+    return spark.read.schema(schema).parquet(path).select("record_id", "load_id", "event_time", *RECORD_COLUMNS)
 
 
 def feature_store_ingest(spark: SparkSession, data_dir: str, load_id: str = "load-0001") -> DataFrame:

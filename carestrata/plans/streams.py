@@ -4,7 +4,6 @@ files (restartable from its checkpoint) and returns the current result table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carestrata.operators import monitoring as mon
 from carestrata.operators.models import TierModel
@@ -15,7 +14,7 @@ from carestrata.streaming import capture, labels, traffic
 
 
 def _paths(s, name: str) -> tuple[str, str]:
-    base = s.output_path("streams", name)
+    base = s.stream_path(name)
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -34,12 +33,11 @@ def threshold_alarms_stream(spark: SparkSession, data_dir: str, min_errors: int
     return mon.threshold_alarms(traffic_windows_stream(spark, data_dir, 300), min_errors, latency_threshold_us)
 
 
-def labelled_traffic_stream(spark: SparkSession, data_dir: str, horizon: str = "7 days") -> DataFrame:
+def labelled_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured prediction with its latest label, both tables read as streams."""
     s = _study(spark, data_dir)
-    out, ckpt = _paths(s, "labelled_pairs")
-    labels.run_labelled_pairs(spark, table_path(s.data_dir, "inference_log"),
-                              table_path(s.data_dir, "ground_truth"), out, ckpt, horizon)
-    return labels.resolve_labels(spark.read.parquet(out))
+    return labels.join_landed_labels(spark, table_path(s.data_dir, "inference_log"),
+                                     table_path(s.data_dir, "ground_truth"), *_paths(s, "labelled_traffic"))
 
 
 def model_quality_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +59,3 @@ def score_and_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _paths(s, f"capture_{run}")
     capture.run_capture(spark, table_path(s.data_dir, "inference_log"), model, vocabulary(s), fields, out, ckpt)
     return capture.capture_log(spark, out)
-
-
-def stream_equals_batch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows where the streamed and batch traffic results differ (empty when they agree)."""
-    s = _study(spark, data_dir)
-    a = traffic_windows_stream(spark, s)
-    b = mon.traffic_windows(s.tables["inference_log"], 300)
-    return a.exceptAll(b).unionByName(b.exceptAll(a)).select(F.col("window_start"))

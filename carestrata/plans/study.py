@@ -58,32 +58,37 @@ class Study:
         self.spark, self.data_dir = spark, data_dir.rstrip("/")
         self.windows, self.split = windows, split
         self.tables = TableSet(spark, self.data_dir)
-        self._key: str | None = None
+        self._keys: dict[bool, str] = {}
 
-    @property
-    def key(self) -> str:
-        if self._key is None:
-            paths = [table_path(self.data_dir, n) for n in ALL_TABLES]
+    def key(self, traffic: bool = False) -> str:
+        """Names the state of the inputs: the claims tables, and the scoring traffic if it is read."""
+        if traffic not in self._keys:
+            names = ALL_TABLES if traffic else [n for n in ALL_TABLES if n not in ("inference_log", "ground_truth")]
             salt = f"{code_version()}|{self.windows}|{self.split}"
-            self._key = lake.fingerprint(self.spark, paths, salt)
-        return self._key
+            self._keys[traffic] = lake.fingerprint(self.spark, [table_path(self.data_dir, n) for n in names], salt)
+        return self._keys[traffic]
 
-    def path(self, *parts: str) -> str:
-        return workspace_path(self.spark, "stages", self.key, *parts)
+    def path(self, *parts: str, traffic: bool = False) -> str:
+        return workspace_path(self.spark, "stages", self.key(traffic), *parts)
 
     def output_path(self, *parts: str) -> str:
         """Folder for a job's written outputs (reports, exports), beside the stages."""
-        return workspace_path(self.spark, "outputs", self.key, *parts)
+        return workspace_path(self.spark, "outputs", self.key(), *parts)
 
-    def stage(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-        """Read stage ``name`` if written, else build, write and read it."""
-        path = self.path(name)
+    def stream_path(self, name: str) -> str:
+        """Folder of a stream's output and checkpoint. It stays when files arrive: only they are read."""
+        return workspace_path(self.spark, "streams", hashlib.sha256(self.data_dir.encode()).hexdigest()[:16], name)
+
+    def stage(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None,
+              traffic: bool = False) -> DataFrame:
+        """Read stage ``name`` if written, else build, write and read it.
+
+        Only a stage with ``traffic`` is built again when captured requests or labels arrive.
+        """
+        path = self.path(name, traffic=traffic)
         if not lake.exists(self.spark, path + "/_SUCCESS"):
             w = build().write.mode("overwrite")
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.parquet(path)
         return self.spark.read.parquet(path)
-
-    def has_stage(self, name: str) -> bool:
-        return lake.exists(self.spark, self.path(name) + "/_SUCCESS")

@@ -1,42 +1,40 @@
-"""Stream-to-stream join of captured predictions with later ground-truth labels.
-
-Both tables are read as file streams.  Captures keep status 200 rows with a prediction; labels
-keep rows whose text names a class.  The join matches by event id with the label recorded
-within ``horizon`` after the capture, so Spark can drop join state once both watermarks pass
-that bound: the state holds at most a horizon's worth of traffic.  Every matched
-(capture, label) pair is appended to a checkpointed Parquet sink (exactly once across
-restarts); an event's label is then its latest-recorded matched label.
+"""Captured predictions and their later labels, read as two streams.
+
+A label can arrive, or be corrected, at any time after its capture. So neither side waits in a
+join's state: each stream lands its rows in a table of its own, and the tables are joined when the
+result is read. Nothing expires, memory holds one micro-batch, and a restart reads new files only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carestrata.operators.monitoring import LABELLED_COLUMNS, class_index, normalised_label
+from carestrata.operators.monitoring import labelled_traffic
+from carestrata.sources import lake
+from carestrata.sources.claims import TABLE_SCHEMAS
 from carestrata.streaming.traffic import table_stream
 
 
-def run_labelled_pairs(spark: SparkSession, log_path: str, labels_path: str, output: str, checkpoint: str,
-                       horizon: str = "7 days", lateness: str = "12 hours") -> None:
-    log = table_stream(spark, log_path, "inference_log")
-    gt = table_stream(spark, labels_path, "ground_truth")
-    captures = (log.where((F.col("status_code") == 200) & F.col("predicted_risk").isNotNull())
-                .withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"]))
-    labels = (gt.select(F.col("event_id").alias("label_event_id"), "recorded_at",
-                        normalised_label(F.col("ground_truth.data")).alias("label"))
-              .where(F.col("label").isNotNull()).withWatermark("recorded_at", lateness))
-    pairs = captures.join(labels, F.expr(
-        f"event_id = label_event_id AND recorded_at >= ts AND recorded_at <= ts + INTERVAL {horizon}"))
-    out = pairs.select(*[c for c in LABELLED_COLUMNS if c != "true_class"], "recorded_at", "label")
-    q = (out.writeStream.outputMode("append").format("parquet").option("path", output)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def resolve_labels(pairs: DataFrame) -> DataFrame:
-    """One row per event with its latest-recorded label (ties: the later class)."""
-    best = pairs.groupBy("event_id").agg(F.max_by(
-        F.struct(*[c for c in LABELLED_COLUMNS if c not in ("event_id", "true_class")], F.col("label")),
-        F.struct("recorded_at", class_index(F.col("label")))).alias("b"))
-    return best.select("event_id", "b.*").withColumnRenamed("label", "true_class").select(*LABELLED_COLUMNS)
+def land(spark: SparkSession, source: str, name: str, output: str, checkpoint: str) -> None:
+    """Appends the new files of table ``name`` to ``output``; a repeated micro-batch replaces itself."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    query = (table_stream(spark, source, name).writeStream.foreachBatch(write_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def landed(spark: SparkSession, name: str, output: str) -> DataFrame:
+    """All rows landed so far; none before the first micro-batch."""
+    schema = TABLE_SCHEMAS[name]
+    if not lake.exists(spark, output):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output).select(*schema.fieldNames())
+
+
+def join_landed_labels(spark: SparkSession, log_path: str, labels_path: str, output: str, checkpoint: str) -> DataFrame:
+    """Lands new captures and labels, then gives every capture with its latest label so far."""
+    for name, source in (("inference_log", log_path), ("ground_truth", labels_path)):
+        land(spark, source, name, f"{output}/{name}", f"{checkpoint}/{name}")
+    return labelled_traffic(*[landed(spark, n, f"{output}/{n}") for n in ("inference_log", "ground_truth")])

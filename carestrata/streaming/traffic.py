@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.sources import lake
 from carestrata.sources.claims import TABLE_SCHEMAS
 
 
@@ -68,10 +69,9 @@ def run_windows(spark: SparkSession, log_path: str, output: str, checkpoint: str
 def current_windows(spark: SparkSession, output: str) -> DataFrame:
     """Newest version of every window written by :func:`run_windows`."""
     schema = "window_start timestamp, requests long, errors long, latency_sum long, batch long"
-    try:
-        raw = spark.read.schema(schema).parquet(output)
-    except Exception:
+    if not lake.exists(spark, output):
         return spark.createDataFrame([], "window_start timestamp, requests long, errors long, mean_latency_us double")
+    raw = spark.read.schema(schema).parquet(output)
     latest = raw.groupBy("window_start").agg(F.max_by(F.struct("requests", "errors", "latency_sum"), "batch").alias("v"))
     return latest.select("window_start", F.col("v.requests").alias("requests"), F.col("v.errors").alias("errors"),
                          (F.col("v.latency_sum") / F.col("v.requests")).alias("mean_latency_us"))

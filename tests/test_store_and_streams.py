@@ -79,24 +79,29 @@ def test_threshold_alarms(spark):
     assert got == [("errors", 2.0), ("latency", 30000.0)]
 
 
-def test_labelled_pairs_stream_equals_batch_join(spark, tmp_path):
+def test_streamed_labels_equal_batch_join_however_late_they_are(spark, tmp_path):
     log_path, gt_path = str(tmp_path / "log"), str(tmp_path / "gt")
+    out, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
+
+    def streamed():
+        return sorted((r.event_id, r.predicted_risk, r.true_class)
+                      for r in labels.join_landed_labels(spark, log_path, gt_path, out, ckpt).collect())
+
     _write(spark, [_log_row("a", 0, pred="Low"), _log_row("b", 1, pred="High"), _log_row("c", 2, status=500),
                    _log_row("d", 3, pred="Medium"), _log_row("d", 3, pred="Medium")], log_path)
-    gt_rows = [("a", ("Low", "CSV"), T0 + dt.timedelta(hours=1)),
-               ("b", ("medium", "CSV"), T0 + dt.timedelta(hours=1)),
-               ("b", ("High", "CSV"), T0 + dt.timedelta(hours=2)),
-               ("c", ("Low", "CSV"), T0 + dt.timedelta(hours=1)),
-               ("d", ("not a class", "CSV"), T0 + dt.timedelta(hours=1))]
-    _write(spark, gt_rows, gt_path, "ground_truth")
-    out, ckpt = str(tmp_path / "pairs"), str(tmp_path / "ckpt")
-    labels.run_labelled_pairs(spark, log_path, gt_path, out, ckpt)
-    streamed = sorted((r.event_id, r.predicted_risk, r.true_class)
-                      for r in labels.resolve_labels(spark.read.parquet(out)).collect())
-    log = spark.read.schema(TABLE_SCHEMAS["inference_log"]).parquet(log_path)
-    gt = spark.read.schema(TABLE_SCHEMAS["ground_truth"]).parquet(gt_path)
+    _write(spark, [("a", ("Low", "CSV"), T0 + dt.timedelta(hours=1)), ("b", ("medium\t", "CSV"), T0 + dt.timedelta(hours=1)),
+                   ("c", ("Low", "CSV"), T0 + dt.timedelta(hours=1)), ("d", ("not a class", "CSV"), T0 + dt.timedelta(hours=1)),
+                   ("late", ("Low", "CSV"), T0 + dt.timedelta(hours=1))], gt_path, "ground_truth")
+    assert streamed() == [("a", "Low", "Low"), ("b", "High", "Medium")]
+    # After a stop: a relabel after eight days, a first label after nine, and a capture behind its label.
+    _write(spark, [_log_row("late", 4, pred="High")], log_path)
+    _write(spark, [("a", ("High", "CSV"), T0 + dt.timedelta(days=8)), ("d", ("Low", "CSV"), T0 + dt.timedelta(days=9))],
+           gt_path, "ground_truth")
+    log, gt = (spark.read.schema(TABLE_SCHEMAS[n]).parquet(p) for n, p in (("inference_log", log_path), ("ground_truth", gt_path)))
     batch = sorted((r.event_id, r.predicted_risk, r.true_class) for r in mon.labelled_traffic(log, gt).collect())
-    assert streamed == batch == [("a", "Low", "Low"), ("b", "High", "High")]
+    assert streamed() == streamed() == batch == [
+        ("a", "Low", "High"), ("b", "High", "Medium"), ("d", "Medium", "Low"), ("late", "High", "Low")]
+
 
 
 def test_constraints_and_violations(spark):
