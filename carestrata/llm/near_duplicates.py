@@ -7,7 +7,8 @@ by counting bits, and the full sets confirm each link.
 
 Groups can be large, so pairs are never listed in full. Equal sets count as one. In each band bucket
 the members are first compared with one hub alone, the member that shares the most buckets. Only
-members that stay outside their bucket's main group are compared with the rest of the bucket.
+members that stay outside their bucket's main group are compared with the rest of the bucket, and
+there parity bits of the sets first rule out every pair that provably differs too much.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ BANDS, ROWS = 38, 5  # at similarity 0.8 a pair shares no band once in 3 million
 HASHES = BANDS * ROWS
 SKETCH_WORDS = -(-HASHES * 2 // 64)
 BLOCK = 2048
+PARITY_WORDS = 8
 
 _seeds = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(BASE))
 FACTORS, OFFSETS = _seeds[:HASHES] | np.uint64(1), _seeds[HASHES:]
@@ -73,8 +75,18 @@ def packed_bits(least: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(low.reshape(len(least), SKETCH_WORDS, 32) << shifts, axis=2).view(np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of 512 slots, packed into 64-bit integers.
+
+    A shingle that two sets share changes the same slot in both, so the parities of two sets differ
+    in at most as many slots as there are shingles in one set only.
+    """
+    odd = np.bincount((shingles & np.uint64(PARITY_WORDS * 64 - 1)).astype(np.int64), minlength=PARITY_WORDS * 64) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """id, n (set size), two digests of the set, band keys and packed bits of every row of (id, text)."""
+    """id, n (set size), two digests of the set, band keys, packed bits and parity bits of every row of (id, text)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "text"):
             sets = shingle_sets(batch["text"], size)
@@ -85,12 +97,12 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
             digests = [pa.array([int(f(s).view(np.int64)) for s in sets], pa.int64())
                        for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mix(s ^ np.uint64(BASE)).sum(dtype=np.uint64))]
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
-                     for x in (band_keys(least), packed_bits(least))]
+                     for x in (band_keys(least), packed_bits(least), np.stack([parity_bits(s) for s in sets]))]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array([len(s) for s in sets], pa.int64()), *digests, *lists],
-                                             names=["id", "n", "digest_a", "digest_b", "keys", "bits"])
+                                             names=["id", "n", "digest_a", "digest_b", "keys", "bits", "parity"])
 
     return docs.mapInArrow(sign, f"id {docs.schema['id'].dataType.simpleString()}, n long, digest_a long, digest_b long, "
-                                 "keys array<long>, bits array<long>")
+                                 "keys array<long>, bits array<long>, parity array<long>")
 
 
 def may_reach(left: Column, right: Column, percent: int) -> Column:
@@ -106,6 +118,15 @@ def may_reach(left: Column, right: Column, percent: int) -> Column:
     return sum(different[1:], different[0]) <= most
 
 
+def can_reach(left: Column, right: Column, n_left: Column, n_right: Column, percent: int) -> Column:
+    """Whether parity bits and set sizes leave a similarity of ``percent`` possible; never wrongly false.
+
+    Sets of n and m shingles with similarity J have ``(1 - J) / (1 + J) * (n + m)`` in one set only.
+    """
+    different = [F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(PARITY_WORDS)]
+    return (100 + percent) * sum(different[1:], different[0]) <= (100 - percent) * (n_left + n_right)
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap by ``percent`` of their union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +170,12 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     grouped = buckets.join(group_labels(links), "id", "left").withColumn("label", F.coalesce("label", "id"))
     main = (grouped.groupBy("key", "label").agg(F.count("*").alias("size")).groupBy("key")
             .agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    left_over = stored(grouped.join(main, "key").select("key", "id", "label", "main", "bits"))
+    left_over = stored(grouped.join(main, "key").join(firsts.select("id", "n", "parity"), "id")
+                       .select("key", "id", "label", "main", "bits", "n", "parity"))
     x, y = left_over.where("label <> main").alias("x"), left_over.alias("y")
     rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
                    & ((F.col("y.label") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
+                   & can_reach(F.col("x.parity"), F.col("y.parity"), F.col("x.n"), F.col("y.n"), percent)
                    & may_reach(F.col("x.bits"), F.col("y.bits"), percent))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     labels = group_labels(links.unionByName(confirmed(rest, texts, size, percent)))

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from carestrata.llm.linked_groups import group_labels
-from carestrata.llm.near_duplicates import link_documents
+from carestrata.llm.near_duplicates import link_documents, parity_bits
 
 
 def all_pairs(rows, size, percent):
@@ -38,6 +40,15 @@ def test_groups_equal_all_pairs(spark):
     assert link_documents(docs.limit(0)).count() == 0
 
 
+def test_parities_differ_in_no_more_slots_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 400, 5000):
+        a = np.unique(rng.integers(0, 2 ** 64, size, dtype=np.uint64))
+        b = np.unique(np.concatenate((a[: size // 2 + 1], rng.integers(0, 2 ** 64, size // 3, dtype=np.uint64))))
+        slots = sum(int(x).bit_count() for x in (parity_bits(a) ^ parity_bits(b)).view(np.uint64))
+        assert slots <= len(np.setxor1d(a, b))
+
+
 def test_labels_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     got = {r.id: r.label for r in group_labels(spark.createDataFrame(links, "a long, b long")).collect()}
