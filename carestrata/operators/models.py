@@ -10,8 +10,10 @@ Medium, High on a tie.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -48,6 +50,7 @@ class RunSpec:
     colsample: float = 0.8
     rounds: int = 40
     seed: int = 42
+    partitions: int = 16  # of the training rows; part of the model, as row sampling depends on it
 
 
 SWEEP: tuple[RunSpec, ...] = (
@@ -131,49 +134,69 @@ def argmax_class() -> Column:
     return F.element_at(F.array(*[F.lit(c) for c in CLASSES]), F.array_position(p, F.array_max(p)).cast("int"))
 
 
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+def repeatable(train: DataFrame, partitions: int) -> DataFrame:
+    """The training rows dealt out by member and sorted, so that a seed draws the same samples.
 
-
-def sized_for_training(train: DataFrame, n_features: int, target_bytes: int = TARGET_PARTITION_BYTES) -> DataFrame:
-    """Coalesce the training rows to partitions of about ``target_bytes`` of feature vectors.
-
-    Every L-BFGS iteration and every boosting round is a few Spark jobs over all partitions, so
-    many tiny partitions cost scheduling time on each of hundreds of passes, while a large
-    train split keeps one partition per ``target_bytes`` and all executors busy.  The random
-    forest keeps the input's partitioning: it grows its trees in parallel over partitions.
+    MLlib samples rows by partition and position; both must not depend on how the input was stored
+    or shuffled. Large populations want more partitions, about one per million members.
     """
-    rows = train.count()
-    per_row = 8 * (n_features + 4)
-    wanted = max(1, -(-rows * per_row // target_bytes))
-    current = train.rdd.getNumPartitions()
-    return train.coalesce(wanted) if wanted < current else train
+    return train.repartition(partitions, "person_id").sortWithinPartitions("person_id", "label")
 
 
 def fit(spec: RunSpec, train: DataFrame, validation: DataFrame | None = None) -> TierModel:
-    """Fit one run on the train frame (person_id, label, features)."""
-    if spec.model == "logreg":
-        n = train.count()
-        lr = LogisticRegression(family="multinomial", regParam=1.0 / (spec.c * max(n, 1)), elasticNetParam=0.0,
-                                standardization=False, maxIter=spec.max_iter, tol=spec.tol)
-        return TierModel(spec, [lr.fit(train)])
-    if spec.model == "rf":
-        w = balanced_weights(train)
-        wexpr = F.coalesce(*[F.when(F.col("label") == lbl, F.lit(v)) for lbl, v in w.items()], F.lit(1.0))
-        rf = RandomForestClassifier(numTrees=spec.trees, maxDepth=_depth(spec.depth), minInstancesPerNode=spec.min_leaf,
-                                    weightCol="w", seed=spec.seed, featureSubsetStrategy="sqrt", maxBins=64)
-        return TierModel(spec, [rf.fit(train.withColumn("w", wexpr))])
-    parts = []
-    for k in range(len(CLASSES)):
-        binary = train.withColumn("label", (F.col("label") == float(k)).cast("double"))
+    """Fit one run on the train frame (person_id, label, features).
+
+    With ``validation`` rows, boosting stops once their log loss no longer improves; the other
+    families do not use them.
+    """
+    train = repeatable(train.select("person_id", "label", "features"), spec.partitions).cache()
+    try:
+        if spec.model == "logreg":
+            return TierModel(spec, [_logistic(spec, train.count()).fit(train)])
+        if spec.model == "rf":
+            return TierModel(spec, [_forest(spec, train)])
+        return TierModel(spec, _boosters(spec, train, validation))
+    finally:
+        train.unpersist()
+
+
+def _logistic(spec: RunSpec, rows: int) -> LogisticRegression:
+    return LogisticRegression(family="multinomial", regParam=1.0 / (spec.c * max(rows, 1)), elasticNetParam=0.0,
+                              standardization=False, maxIter=spec.max_iter, tol=spec.tol)
+
+
+def _forest(spec: RunSpec, train: DataFrame) -> RandomForestClassificationModel:
+    w = balanced_weights(train)
+    wexpr = F.coalesce(*[F.when(F.col("label") == lbl, F.lit(v)) for lbl, v in w.items()], F.lit(1.0))
+    rf = RandomForestClassifier(numTrees=spec.trees, maxDepth=_depth(spec.depth), minInstancesPerNode=spec.min_leaf,
+                                weightCol="w", seed=spec.seed, featureSubsetStrategy="sqrt", maxBins=64)
+    return rf.fit(train.withColumn("w", wexpr))
+
+
+def _boosters(spec: RunSpec, train: DataFrame, validation: DataFrame | None) -> list[GBTClassificationModel]:
+    """One booster per class against the rest; they do not depend on each other, so they fit side by side."""
+    rows = train
+    if validation is not None:
+        held = repeatable(validation.select(*train.columns), spec.partitions)
+        rows = train.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)))
+
+    def one(k: int) -> GBTClassificationModel:
         gbt = GBTClassifier(maxIter=spec.rounds, stepSize=spec.eta, maxDepth=_depth(spec.depth),
                             minInstancesPerNode=max(1, int(spec.min_child_weight)), subsamplingRate=spec.subsample,
                             featureSubsetStrategy=str(spec.colsample), seed=spec.seed + k, maxBins=64)
-        parts.append(gbt.fit(binary))
-    return TierModel(spec, parts)
+        if validation is not None:
+            gbt = gbt.setValidationIndicatorCol("held")
+        return gbt.fit(rows.withColumn("label", (F.col("label") == float(k)).cast("double")))
+
+    with ThreadPoolExecutor(len(CLASSES)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(train.sparkSession)(one), k) for k in range(len(CLASSES))]]
 
 
 def validation_loss_per_round(model: TierModel, validation: DataFrame) -> DataFrame | None:
-    """Binary log loss per boosting round of each one-against-rest booster on validation rows."""
+    """Binary log loss per boosting round of each one-against-rest booster on validation rows.
+
+    MLlib's boosting loss is twice the log loss.
+    """
     if model.spec.model != "boost":
         return None
     spark = validation.sparkSession
@@ -181,5 +204,5 @@ def validation_loss_per_round(model: TierModel, validation: DataFrame) -> DataFr
     for k, m in enumerate(model.parts):
         binary = validation.withColumn("label", (F.col("label") == float(k)).cast("double"))
         for i, loss in enumerate(m.evaluateEachIteration(binary)):
-            rows.append((model.spec.run, CLASSES[k], i + 1, float(loss)))
+            rows.append((model.spec.run, CLASSES[k], i + 1, float(loss) / 2))
     return spark.createDataFrame(rows, "run string, class string, round int, log_loss double")

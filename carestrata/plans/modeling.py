@@ -108,16 +108,11 @@ def fitted(s: Study, spec: ml.RunSpec) -> ml.TierModel:
     """The stored model of a run, fitted on the train split and saved on first use."""
     path = model_path(s, spec.run)
     if not lake.exists(s.spark, f"{path}/spec.json"):
-        train = _labelled_frame(s, (TRAIN,))
-        if spec.model in ("logreg", "boost"):
-            train = ml.sized_for_training(train, len(vocabulary(s).feature_names))
-        train = train.cache()
-        model = ml.fit(spec, train)
+        model = ml.fit(spec, _labelled_frame(s, (TRAIN,)))
         model.save(s.spark, path)
         if spec.model == "boost":
             losses = ml.validation_loss_per_round(model, _labelled_frame(s, (VALIDATION,)))
             losses.write.mode("overwrite").parquet(s.path("models", spec.run + "_validation_loss"))
-        train.unpersist()
     return ml.TierModel.load(s.spark, path)
 
 

@@ -56,6 +56,26 @@ def test_fit_save_load_and_quality(spark, frames, spec, tmp_path):
         assert a.proba_high == pytest.approx(b.proba_high, abs=1e-12)
 
 
+@pytest.mark.parametrize("spec", SPECS[1:], ids=[s.run for s in SPECS[1:]])
+def test_a_refit_does_not_depend_on_partitioning(spark, frames, spec):
+    train, held = frames
+    found = []
+    for parts in (3, 11):
+        model = ml.fit(spec, train.repartition(parts, "label", "features"))
+        found.append([r.proba_high for r in model.probabilities(held).orderBy("person_id").collect()])
+    assert found[0] == pytest.approx(found[1], abs=1e-9)
+
+
+def test_boosting_stops_early_only_when_given_validation_rows(spark, frames):
+    train, held = frames
+    spec = ml.RunSpec("boost-long", "boost", eta=0.5, depth=3, min_child_weight=1, rounds=15)
+    stopped = ml.fit(spec, train, held)
+    assert min(m.getNumTrees for m in stopped.parts) < 15
+    losses = ml.validation_loss_per_round(stopped, held).collect()
+    assert len(losses) == sum(m.getNumTrees for m in stopped.parts)
+    assert all(0 < r.log_loss < 1 for r in losses)
+
+
 def test_argmax_takes_the_first_class_on_a_tie(spark):
     df = spark.createDataFrame([(0.4, 0.4, 0.2), (0.2, 0.4, 0.4), (1 / 3, 1 / 3, 1 / 3)],
                                "proba_low double, proba_medium double, proba_high double")
