@@ -189,7 +189,8 @@ def _boosters(spec: RunSpec, train: DataFrame, validation: DataFrame | None) ->
         return gbt.fit(rows.withColumn("label", (F.col("label") == float(k)).cast("double")))
 
     with ThreadPoolExecutor(len(CLASSES)) as pool:
-        return [f.result() for f in [pool.submit(inheritable_thread_target(train.sparkSession)(one), k) for k in range(len(CLASSES))]]
+        started = [pool.submit(inheritable_thread_target(train.sparkSession)(one), k) for k in range(len(CLASSES))]
+        return [f.result() for f in started]
 
 
 def validation_loss_per_round(model: TierModel, validation: DataFrame) -> DataFrame | None:
