@@ -75,6 +75,14 @@ def text_features(texts: pa.Array, lengths: pa.Array) -> Features:
     return Features(index, value.astype(np.float32), bounds)
 
 
+def table_features(sample: pa.Table) -> Features:
+    """Features of all rows of a table (text, length), made from a little text at a time."""
+    parts = [text_features(b["text"], b["length"]) for b in small_slices(iter(sample.combine_chunks().to_batches()), "text")]
+    sizes = np.concatenate([np.diff(p.bounds) for p in parts])
+    return Features(np.concatenate([p.index for p in parts]), np.concatenate([p.value for p in parts]),
+                    np.concatenate(([0], np.cumsum(sizes))))
+
+
 @dataclass
 class FactorMachine:
     bias: float
@@ -143,8 +151,7 @@ def fit_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "te
     truth = sample["label"].to_numpy()
     drawn = {c: max((truth == c).sum(), 1) for c in counts}
     weights = np.array([counts[c] / drawn[c] for c in truth.tolist()])
-    return FactorMachine.fit(text_features(sample["text"].combine_chunks(), sample["length"].combine_chunks()),
-                             truth.astype(np.float64), weights / weights.mean())
+    return FactorMachine.fit(table_features(sample), truth.astype(np.float64), weights / weights.mean())
 
 
 def score_quality(docs: DataFrame, model: FactorMachine | None, id_col: str = "doc_id", text_col: str = "text",
