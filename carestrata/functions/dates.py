@@ -8,8 +8,6 @@ and the calendar, so ``2009-02-30`` and ``20081301`` are null.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +26,3 @@ def in_window(date_col: str | Column, window: DateWindow | None) -> Column:
         return F.lit(True)
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     return d.between(F.lit(window.start), F.lit(window.end))
-
-
-def date_lit(d: dt.date) -> Column:
-    return F.lit(d)

@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.config import (
-    CLASSES,
     COUNT_AND_FLAG_COLUMNS,
-    COUNT_COLUMNS,
     FLAG_COLUMNS,
     INPATIENT,
     PROFILE_FEATURES,
@@ -466,8 +464,4 @@ def member_zscores(table: DataFrame, feature_cols=PROFILE_FEATURES) -> DataFrame
                     *[((F.col(f) - F.col(f"m__{f}")) / F.col(f"s__{f}")).alias(f"z_{f}") for f in feature_cols])
 
 
-def class_order() -> Column:
-    return F.array_position(F.array(*[F.lit(c) for c in CLASSES]), F.col("risk_class"))
-
-
 __all__ = [n for n in dir() if not n.startswith("_")] + ["COUNT_COLUMNS"]

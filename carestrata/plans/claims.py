@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.config import FLAG_COLUMNS, TRAINING_COLUMNS, WINDOWS, DateWindow
+from carestrata.config import FLAG_COLUMNS, TRAINING_COLUMNS, DateWindow
 from carestrata.functions import in_window, parse_date_text
 from carestrata.operators import features as fx
 from carestrata.operators import training as tr
@@ -212,7 +212,3 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_table_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _study(spark, data_dir)
     return training_table_checks(training_stage(s))
-
-
-def history_window() -> DateWindow:
-    return WINDOWS.history

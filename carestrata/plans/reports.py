@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.config import CLASSES, COUNT_COLUMNS, MEMBER_FEATURE_COLUMNS
+from carestrata.config import COUNT_COLUMNS, MEMBER_FEATURE_COLUMNS
 from carestrata.operators import profiling as pf
 from carestrata.operators.features import demographics as demographics_of
 from carestrata.operators.validation import dataset_checks, gate
 from carestrata.plans.claims import _study, member_features_stage, training_stage
 from carestrata.plans.study import Study
-from carestrata.sources.claims import ALL_TABLES, CLAIMS_TABLES
+from carestrata.sources.claims import ALL_TABLES
 
 TEXT_COLUMNS = ("person_id", "age_band", "gender", "state")
 NUMERIC_MEMBER_COLUMNS = [c for c in MEMBER_FEATURE_COLUMNS if c not in TEXT_COLUMNS]
@@ -219,11 +219,3 @@ def register_sql_tables(spark: SparkSession, data_dir: str, database: str = "car
     spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
     return spark.sql(f"SELECT '{name}' AS table_name, COUNT(*) AS rows, COUNT(DISTINCT person_id) AS members "
                      f"FROM {database}.{name}")
-
-
-def classes() -> tuple[str, ...]:
-    return CLASSES
-
-
-def claims_table_names() -> tuple[str, ...]:
-    return CLAIMS_TABLES
