@@ -28,6 +28,23 @@ def test_pages_without_semantic_tags_use_the_path_ratios():
         "A long first paragraph, with commas, and stops. It goes on. And a second, also long.")
 
 
+def test_wrappers_named_as_furniture_keep_their_content():
+    text = "".join(f"<p>Paragraph {i} of the story, which goes on, and on. It has some more to say.</p>" for i in "abcdef")
+    want = " ".join(f"Paragraph {i} of the story, which goes on, and on. It has some more to say." for i in "abcdef")
+    rest = "<div class='comments'><p>I disagree, strongly, with all of this, and so does my cousin.</p></div><div>(c) 2020 Us.</div>"
+    assert main_text(page(text).replace("<body>", '<body class="right-sidebar">')) == want
+    assert main_text(page(f"<main id='nav-target'>{text}{rest}</main>")).startswith(want)
+    for name in ("elementor-widget-container", "page has-sidebar", "post comments-open"):
+        assert main_text(page(f'<div class="{name}">{text}</div>{rest}')) == want
+        assert main_text(page(f'<div class="{name}"><div>{text}</div>{rest}</div>')).startswith(want)
+        assert "cousin" not in main_text(page(f'<div class="{name}"><div>{text}</div>{rest}</div>'))
+    parts = text.replace("<p>", '<div class="widget-container"><p>').replace("</p>", "</p></div>")
+    assert main_text(page(parts + rest)) == want
+    # Long comments stay out beside a short text.
+    short = "<div><p>A short report, of one paragraph. No more.</p></div>"
+    assert main_text(page(short + f"<div id='comments'>{text}</div>")) == "A short report, of one paragraph. No more."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 1), (2, None, "", 1), (3, "u", "just text < 3 & more", 1), (3, "u", "just text < 3 & more", 1),
             (4, "u", "<p" * 2000, 1), (5, "u", "<nav>only a menu</nav>", 1)]
