@@ -5,6 +5,7 @@ depth: a line's leaf is its number of words and its leading words, where a word
 as a variable field. Lines of one leaf differ in further fields; a place is fixed where enough
 documents have the same word there, else it is variable. A line that has enough fixed places belongs
 to the template that they form. Templates of many documents are dropped from all but the first one.
+Long lines do not recur by chance, so that two documents are enough for them.
 
 Only built-in column functions are used.
 """
@@ -18,6 +19,7 @@ from carestrata.llm.linked_groups import hash_filter, passes_filter
 from carestrata.llm.tables import read_table, stored
 
 FIELD = "<*>"
+LONG = 50  # words; longer lines recur from two documents on
 
 
 def masked(line: Column) -> Column:
@@ -43,34 +45,40 @@ def document_lines(rows: DataFrame, depth: int) -> DataFrame:
                         F.xxhash64("words", F.substring_index("line", " ", depth)).alias("leaf"))
 
 
+def needed_docs(words: Column, min_docs: int) -> Column:
+    """In how many documents a line of so many words must stand to recur."""
+    return F.when(words > LONG, min(min_docs, 2)).otherwise(min_docs)
+
+
 def recurring_lines(rows: DataFrame, lines: DataFrame, depth: int, min_docs: int, min_fixed: float) -> DataFrame:
     """key and first (the least document id of its template) of every line whose template recurs.
 
-    ``lines`` holds id, key and leaf of :func:`document_lines` of ``rows``.
+    ``lines`` holds id, key, leaf and words of :func:`document_lines` of ``rows``.
     """
-    counts = stored(lines.groupBy("key", "leaf").agg(F.count("*").alias("docs"), F.min("id").alias("first")))
-    same = counts.where(F.col("docs") >= min_docs).select("key", "first")
+    counts = stored(lines.groupBy("key", "leaf", "words").agg(F.count("*").alias("docs"), F.min("id").alias("first")))
+    needed = needed_docs(F.col("words"), min_docs)
+    same = counts.where(F.col("docs") >= needed).select("key", "first")
     # The rest of a leaf can still be one template with variable fields.
-    rare = counts.where(F.col("docs") < min_docs)
-    leaves = stored(rare.groupBy("leaf").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("leaf"))
+    rare = counts.where(F.col("docs") < needed)
+    leaves = stored(rare.groupBy("leaf", "words").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= needed).select("leaf"))
     marked = hash_filter(F.col("leaf"), leaves)
-    texts = document_lines(rows, depth).where(passes_filter(rows.sparkSession, F.col("leaf"), marked)).select("key", "leaf", "line", "words")
+    texts = document_lines(rows, depth).where(passes_filter(rows.sparkSession, F.col("leaf"), marked)).select("key", "leaf", "line")
     members = texts.join(leaves, "leaf").dropDuplicates(["key", "leaf"]).join(rare, ["key", "leaf"])
     places = stored(members.select("leaf", "key", "docs", "first", "words", F.posexplode(F.split("line", " ")).alias("place", "word")))
-    fixed = places.groupBy("leaf", "place", "word").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs).drop("n")
+    fixed = places.groupBy("leaf", "words", "place", "word").agg(F.sum("docs").alias("n")).where(F.col("n") >= needed).drop("n", "words")
     # The sum over the fixed places identifies the template without gathering its words.
     part = F.xxhash64("place", "word").cast("decimal(38,0)")
     formed = (places.join(fixed, ["leaf", "place", "word"]).groupBy("leaf", "key", "docs", "first", "words")
               .agg(F.count("*").alias("n_fixed"), F.sum(part).alias("template"))
               .where(F.col("n_fixed") >= min_fixed * F.col("words")))
-    shared = formed.groupBy("leaf", "template").agg(F.sum("docs").alias("n"), F.min("first").alias("least")).where(F.col("n") >= min_docs)
+    shared = formed.groupBy("leaf", "words", "template").agg(F.sum("docs").alias("n"), F.min("first").alias("least")).where(F.col("n") >= needed).drop("words")
     return same.unionByName(formed.join(shared, ["leaf", "template"]).select("key", F.col("least").alias("first"))).groupBy(
         "key").agg(F.min("first").alias("first"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 3,
                          min_docs: int = 3, min_fixed: float = 0.8, dropped_col: str | None = None) -> DataFrame:
-    """``docs`` without the lines whose template occurs in ``min_docs`` documents or more.
+    """``docs`` without the lines whose template occurs in ``min_docs`` documents or more, long ones in two.
 
     The document with the least id keeps the template's lines, so that no content is lost. All rows
     and columns stay; a text whose lines all go becomes empty, a null text stays null. Rows that
@@ -78,7 +86,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines dropped.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = stored(document_lines(rows, depth).select("id", "key", "leaf"))
+    lines = stored(document_lines(rows, depth).select("id", "key", "leaf", "words"))
     dropped = lines.join(recurring_lines(rows, lines, depth, min_docs, min_fixed), "key").where("id <> first").groupBy(
         F.col("id").alias("_id")).agg(F.collect_set("key").alias("_keys"))
     split = F.split(text_col, "\n")

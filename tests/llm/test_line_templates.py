@@ -34,6 +34,13 @@ def test_rare_and_short_lines_stay(spark):
     assert {k: v[0] for k, v in cleaned(spark, rows).items()} == {r[0]: r[1] for r in rows}
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    long = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "stuvwxyz")
+    rows = [doc(0, "one\n" + long), doc(1, "two\n" + long), doc(2, long.replace("cs", "sc") + "\nthree")]
+    assert cleaned(spark, rows[:2]) == {0: (rows[0][1], 0), 1: ("two", 1)}
+    assert cleaned(spark, rows[1:]) == {1: (rows[1][1], 0), 2: ("three", 1)}
+
+
 def test_odd_rows(spark):
     same = "a whole text that occurs again and again"
     rows = [doc(1, None), doc(2, ""), doc(3, "\n\n"), doc(4, same), doc(5, same), doc(6, same + "\n" + same), doc(7, "x " * 50000)]
