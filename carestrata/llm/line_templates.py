@@ -4,7 +4,9 @@ As with the messages of a log, a line is a template with variable fields. The tr
 depth: a line's leaf is its number of words and its leading words, where a word with a digit counts
 as a variable field. Lines of one leaf differ in further fields; a place is fixed where enough
 documents have the same word there, else it is variable. A line that has enough fixed places belongs
-to the template that they form. Templates of many documents are dropped from all but the first one.
+to the template that they form, or to the leaf's main one if it agrees with that in enough places. A
+line that recurs as it stands is a template too, and takes in the rare lines that agree with it.
+Templates of many documents are dropped from all but the first one.
 Long lines do not recur by chance, so that two documents are enough for them.
 
 Only built-in column functions are used.
@@ -50,6 +52,11 @@ def needed_docs(words: Column, min_docs: int) -> Column:
     return F.when(words > LONG, min(min_docs, 2)).otherwise(min_docs)
 
 
+def agreement(a: Column, b: Column) -> Column:
+    """In how many places two lines have the same word."""
+    return F.size(F.filter(F.zip_with(F.split(a, " "), F.split(b, " "), lambda x, y: x == y), lambda same: same))
+
+
 def recurring_lines(rows: DataFrame, lines: DataFrame, depth: int, min_docs: int, min_fixed: float) -> DataFrame:
     """key and first (the least document id of its template) of every line whose template recurs.
 
@@ -57,23 +64,39 @@ def recurring_lines(rows: DataFrame, lines: DataFrame, depth: int, min_docs: int
     """
     counts = stored(lines.groupBy("key", "leaf", "words").agg(F.count("*").alias("docs"), F.min("id").alias("first")))
     needed = needed_docs(F.col("words"), min_docs)
-    same = counts.where(F.col("docs") >= needed).select("key", "first")
-    # The rest of a leaf can still be one template with variable fields.
-    rare = counts.where(F.col("docs") < needed)
-    leaves = stored(rare.groupBy("leaf", "words").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= needed).select("leaf"))
+    same = counts.where(F.col("docs") >= needed)
+    # The rest of a leaf can still belong to one of these, or be one template with variable fields.
+    leaves = stored(counts.groupBy("leaf", "words").agg(F.sum("docs").alias("docs"), F.min("docs").alias("least"), F.count("*").alias("n"))
+                    .where((F.col("docs") >= needed) & (F.col("least") < needed) & (F.col("n") > 1)).select("leaf"))
     marked = hash_filter(F.col("leaf"), leaves)
     texts = document_lines(rows, depth).where(passes_filter(rows.sparkSession, F.col("leaf"), marked)).select("key", "leaf", "line")
-    members = texts.join(leaves, "leaf").dropDuplicates(["key", "leaf"]).join(rare, ["key", "leaf"])
-    places = stored(members.select("leaf", "key", "docs", "first", "words", F.posexplode(F.split("line", " ")).alias("place", "word")))
-    fixed = places.groupBy("leaf", "words", "place", "word").agg(F.sum("docs").alias("n")).where(F.col("n") >= needed).drop("n", "words")
-    # The sum over the fixed places identifies the template without gathering its words.
+    members = stored(texts.join(leaves, "leaf").dropDuplicates(["key", "leaf"]).join(counts, ["key", "leaf"]))
+
+    whole = members.where(F.col("docs") >= needed).select("leaf", F.col("key").alias("of"), F.col("line").alias("whole"), F.col("docs").alias("of_docs"))
+    close = members.where(F.col("docs") < needed).join(whole, "leaf").withColumn("n_same", agreement(F.col("line"), F.col("whole")))
+    taken = stored(close.where(F.col("n_same") >= min_fixed * F.col("words")).groupBy("key", "first").agg(
+        F.max_by("of", F.struct("n_same", "of_docs", "of")).alias("of")))
+    # A template's first document is the least one of the whole line's and its variants'.
+    firsts = same.select(F.col("key").alias("of"), "first").unionByName(taken.select("of", "first")).groupBy("of").agg(F.min("first").alias("first"))
+    wholes = same.select("key", F.col("key").alias("of")).unionByName(taken.select("key", "of")).join(firsts, "of").select("key", "first")
+
+    open_still = members.where(F.col("docs") < needed).join(taken.select("key", F.lit(True).alias("taken")), "key", "left")
+    places = stored(open_still.select("leaf", "key", "docs", "words", F.when(F.col("taken").isNull(), F.col("first")).alias("first"),
+                                      F.posexplode(F.split("line", " ")).alias("place", "word")))
+    fixed = stored(places.groupBy("leaf", "words", "place", "word").agg(F.sum("docs").alias("n")).where(F.col("n") >= needed).drop("words"))
+    main = fixed.groupBy("leaf", "place").agg(F.max_by("word", F.struct("n", "word")).alias("main"))
+    fixed = fixed.join(main, ["leaf", "place"]).select("leaf", "place", "word", (F.col("word") == F.col("main")).cast("int").alias("is_main"))
+    # The sum over the fixed places identifies the template without gathering its words; the main one is 0.
     part = F.xxhash64("place", "word").cast("decimal(38,0)")
+    enough = min_fixed * F.col("words")
     formed = (places.join(fixed, ["leaf", "place", "word"]).groupBy("leaf", "key", "docs", "first", "words")
-              .agg(F.count("*").alias("n_fixed"), F.sum(part).alias("template"))
-              .where(F.col("n_fixed") >= min_fixed * F.col("words")))
+              .agg(F.count("*").alias("n_fixed"), F.sum("is_main").alias("n_main"), F.sum(part).alias("template"))
+              .where(F.col("n_fixed") >= enough)
+              .withColumn("template", F.when(F.col("n_main") >= enough, F.lit(0)).otherwise(F.col("template"))))
     shared = formed.groupBy("leaf", "words", "template").agg(F.sum("docs").alias("n"), F.min("first").alias("least")).where(F.col("n") >= needed).drop("words")
-    return same.unionByName(formed.join(shared, ["leaf", "template"]).select("key", F.col("least").alias("first"))).groupBy(
-        "key").agg(F.min("first").alias("first"))
+    # Lines taken in by a whole one count here, but that one's first document keeps them.
+    formed = formed.where(F.col("first").isNotNull()).join(shared, ["leaf", "template"])
+    return wholes.unionByName(formed.select("key", F.col("least").alias("first")))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 3,

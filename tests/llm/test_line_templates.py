@@ -41,6 +41,22 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert cleaned(spark, rows[1:]) == {1: (rows[1][1], 0), 2: ("three", 1)}
 
 
+def test_rare_variants_of_a_recurring_line_go(spark):
+    notice = "please read the terms of use before you copy any of our pages"
+    rows = [doc(i, f"{w} is mine\n{notice}") for i, w in enumerate(["tea", "jam", "ham"], 1)]
+    rows += [doc(8, "egg is mine\n" + notice.replace("copy", "print")), doc(9, "please read the terms of my will and then go home at once dear")]
+    assert {k: v[1] for k, v in cleaned(spark, rows).items()} == {1: 0, 2: 1, 3: 1, 8: 1, 9: 0}
+    # The variant comes first: its document keeps the template.
+    rows[3] = doc(0, rows[3][1])
+    assert {k: v[1] for k, v in cleaned(spark, rows).items()} == {0: 0, 1: 1, 2: 1, 3: 1, 9: 0}
+
+
+def test_variants_that_differ_in_different_places_are_one_template(spark):
+    words = "all prices are in euros and do not include the cost of delivery".split()
+    rows = [doc(i, " ".join([*words[:i + 4], "x" * (i + 1), *words[i + 5:]])) for i in range(5)]
+    assert {k: v[1] for k, v in cleaned(spark, rows).items()} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1}
+
+
 def test_odd_rows(spark):
     same = "a whole text that occurs again and again"
     rows = [doc(1, None), doc(2, ""), doc(3, "\n\n"), doc(4, same), doc(5, same), doc(6, same + "\n" + same), doc(7, "x " * 50000)]
