@@ -8,6 +8,7 @@ to the template that they form, or to the leaf's main one if it agrees with that
 line that recurs as it stands is a template too, and takes in the rare lines that agree with it.
 Templates of many documents are dropped from all but the first one.
 Long lines do not recur by chance, so that two documents are enough for them.
+Lines shorter than the tree is deep are a leaf each, and need more documents.
 
 Only built-in column functions are used.
 """
@@ -22,6 +23,7 @@ from carestrata.llm.tables import read_table, stored
 
 FIELD = "<*>"
 LONG = 50  # words; longer lines recur from two documents on
+SHORT_DOCS = 10  # documents in which a line of fewer words than the tree is deep recurs
 
 
 def masked(line: Column) -> Column:
@@ -38,18 +40,20 @@ def word_count(line: Column) -> Column:
 def document_lines(rows: DataFrame, depth: int) -> DataFrame:
     """id, line (masked), key (its hash), words and leaf of each distinct line of (id, text).
 
-    Lines of fewer words than the tree is deep have no leaf; they are too short to tell a template.
+    The leaf of a line of fewer words than the tree is deep is the whole line. Such lines are left out
+    if all their words are fields, since nothing tells a template then.
     """
     # Masking inside the array makes each masked line a column that later steps read, not recompute.
     lines = rows.select("id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), masked))).alias("line"))
-    lines = lines.withColumn("words", word_count(F.col("line"))).where(F.col("words") >= depth)
+    lines = lines.withColumn("words", word_count(F.col("line"))).where(
+        (F.col("words") >= depth) | (F.trim(F.replace("line", F.lit(FIELD), F.lit(""))) != ""))
     return lines.select("id", "line", F.xxhash64("line").alias("key"), "words",
                         F.xxhash64("words", F.substring_index("line", " ", depth)).alias("leaf"))
 
 
-def needed_docs(words: Column, min_docs: int) -> Column:
+def needed_docs(words: Column, depth: int, min_docs: int) -> Column:
     """In how many documents a line of so many words must stand to recur."""
-    return F.when(words > LONG, min(min_docs, 2)).otherwise(min_docs)
+    return F.when(words > LONG, min(min_docs, 2)).when(words < depth, max(min_docs, SHORT_DOCS)).otherwise(min_docs)
 
 
 def agreement(a: Column, b: Column) -> Column:
@@ -63,7 +67,7 @@ def recurring_lines(rows: DataFrame, lines: DataFrame, depth: int, min_docs: int
     ``lines`` holds id, key, leaf and words of :func:`document_lines` of ``rows``.
     """
     counts = stored(lines.groupBy("key", "leaf", "words").agg(F.count("*").alias("docs"), F.min("id").alias("first")))
-    needed = needed_docs(F.col("words"), min_docs)
+    needed = needed_docs(F.col("words"), depth, min_docs)
     same = counts.where(F.col("docs") >= needed)
     # The rest of a leaf can still belong to one of these, or be one template with variable fields.
     leaves = stored(counts.groupBy("leaf", "words").agg(F.sum("docs").alias("docs"), F.min("docs").alias("least"), F.count("*").alias("n"))
@@ -101,8 +105,9 @@ def recurring_lines(rows: DataFrame, lines: DataFrame, depth: int, min_docs: int
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 3,
                          min_docs: int = 3, min_fixed: float = 0.8, dropped_col: str | None = None) -> DataFrame:
-    """``docs`` without the lines whose template occurs in ``min_docs`` documents or more, long ones in two.
+    """``docs`` without the lines whose template occurs in ``min_docs`` documents or more.
 
+    Lines of over ``LONG`` words need two documents, those of fewer than ``depth`` words ``SHORT_DOCS``.
     The document with the least id keeps the template's lines, so that no content is lost. All rows
     and columns stay; a text whose lines all go becomes empty, a null text stays null. Rows that
     repeat an id count once for each row. ``dropped_col`` names an added column with the number of

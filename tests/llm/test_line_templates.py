@@ -57,6 +57,13 @@ def test_variants_that_differ_in_different_places_are_one_template(spark):
     assert {k: v[1] for k, v in cleaned(spark, rows).items()} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1}
 
 
+def test_short_lines_of_many_documents_go(spark):
+    rows = [doc(i, f"{'abcdefghijkl'[i]} is here\nRead more\nPage {i}\n{i}") for i in range(12)]
+    got = cleaned(spark, rows)
+    assert got[0] == (rows[0][1], 0)
+    assert all(got[i] == (f"{'abcdefghijkl'[i]} is here\n{i}", 2) for i in range(1, 12))
+
+
 def test_odd_rows(spark):
     same = "a whole text that occurs again and again"
     rows = [doc(1, None), doc(2, ""), doc(3, "\n\n"), doc(4, same), doc(5, same), doc(6, same + "\n" + same), doc(7, "x " * 50000)]
