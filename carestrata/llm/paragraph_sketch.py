@@ -23,7 +23,7 @@ TABLES = 3
 CELLS = 8  # per table of a fingerprint
 PIECE, OPENING, OPENING_PIECE = 512, 128, 16
 ROUNDS = 16
-CHOSEN = 24  # digests of a long text in a larger sketch, at least half as many
+PART = 48  # digests of two long texts in one pair of larger sketches, on average at most
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -87,39 +87,44 @@ def peeled(cells: Column, size: Column) -> Column:
         F.forall(end.cells, lambda c: (c.n == 0) & (c.key == 0)), end.found))
 
 
+def divided(pair: Column, parts: Column, shift: int) -> Column:
+    """The digests of both texts dealt over ``parts`` pairs by bits of their check values."""
+    def own(digests: Column, i: Column) -> Column:
+        return F.filter(digests, lambda d: F.shiftright(check(d), shift) % parts == i)
+
+    return F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.struct(own(pair.a, i).alias("a"), own(pair.b, i).alias("b")))
+
+
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """The share of all pieces of two texts that both have, 1 for equal and 0 for unlike texts.
 
     ``a`` and ``b`` are the digests, ``sketch_a`` and ``sketch_b`` their fingerprints' cells. If the
     fingerprints differ in more digests than they can reveal, a larger sketch has room for all to
-    differ, and then one of twice that size. So that its size stays bounded, long texts put only
-    those digests into it whose check value ends in enough zero bits; both texts choose alike, and
-    the share among the chosen ones estimates the whole.
+    differ, and then one of twice that size. Long texts deal their digests over several such
+    sketches, in two steps; both texts deal alike, so the differences add up to the whole.
     """
     total = F.size(a) + F.size(b)
 
-    def share(differ: Column, of: Column) -> Column:
-        return F.when(of == 0, 0.0).otherwise(1 - F.size(differ) / of)
-
-    def chosen(digests: Column) -> Column:
-        step = F.greatest(F.pow(F.lit(2.0), F.ceil(F.log2(total / (2.0 * CHOSEN)))), F.lit(1.0)).cast("long")
-        return let(step, lambda n: F.filter(digests, lambda d: check(d) % n == 0))
-
-    def larger(pair: Column) -> Column:
-        of = F.size(pair.a) + F.size(pair.b)
-
+    def n_differ(pair: Column) -> Column:
         def attempt(factor: int) -> Column:
-            return let((F.floor(of / 2) + 6).cast("int") * factor,
+            return let((F.floor((F.size(pair.a) + F.size(pair.b)) / 2) + 6).cast("int") * factor,
                        lambda size: peeled(subtracted(sketch(pair.a, size), sketch(pair.b, size)), size))
 
         # Should chance hide digests even there, the sets are compared directly.
         direct = F.concat(F.array_except(pair.a, pair.b), F.array_except(pair.b, pair.a))
-        return share(F.coalesce(attempt(1), attempt(2), direct), of)
+        return F.size(F.coalesce(attempt(1), attempt(2), direct))
+
+    def added(pairs: Column, count: Callable[[Column], Column]) -> Column:
+        return F.aggregate(pairs, F.lit(0), lambda n, pair: n + count(pair))
+
+    def all_differ(parts: Column) -> Column:
+        return added(divided(F.struct(a.alias("a"), b.alias("b")), parts, 0),
+                     lambda pair: added(divided(pair, parts, 16), n_differ))
 
     return F.when(total == 0, 1.0).otherwise(let(
         peeled(subtracted(sketch_a, sketch_b), F.lit(CELLS)),
-        lambda differ: F.when(differ.isNotNull(), share(differ, total)).otherwise(
-            let(F.struct(chosen(a).alias("a"), chosen(b).alias("b")), larger))))
+        lambda differ: 1 - F.when(differ.isNotNull(), F.size(differ)).otherwise(
+            let(F.ceil(F.sqrt(total / PART)).cast("int"), all_differ)) / total))
 
 
 def fingerprint(cells: Column) -> Column:

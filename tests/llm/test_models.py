@@ -4,11 +4,12 @@ import math
 import random
 
 import numpy as np
+import pyspark.sql.functions as F
 
 from carestrata.llm.elias_fano import EliasFano
 from carestrata.llm.factor_machine import fit_quality, score_quality
 from carestrata.llm.ngram_trie import fit_trie, score_texts
-from carestrata.llm.paragraph_sketch import fingerprint_versions
+from carestrata.llm.paragraph_sketch import CELLS, fingerprint_versions, likeness, sketch
 from carestrata.llm.string_kernel import fit_languages, identify_languages
 
 ODD = [(9001, None), (9002, ""), (9003, "  \n"), (9004, "123 --- 456"), (9005, "one"), (9005, "one")]
@@ -72,3 +73,12 @@ def test_fingerprints(spark):
     assert all(got[i].near_edited > 0.6 > 0.2 > got[i].near_next for i in (3, 8, 20))
     assert got[30].fingerprint == got[31].fingerprint and got[30].near_next == 1.0
     assert got[40].n_chars == 0 and got[40].near_next == 1.0
+
+
+def test_likeness_of_long_texts_is_exact(spark):
+    sets = [(list(range(n)), list(range(k, n + k))) for n, k in ((60, 20), (400, 31), (400, 399), (3000, 40))]
+    pairs = spark.createDataFrame(sets, "a array<bigint>, b array<bigint>").select(
+        *[F.transform(c, lambda x: F.xxhash64(x)).alias(c) for c in "ab"])
+    size = F.lit(CELLS)
+    got = pairs.select(likeness(F.col("a"), F.col("b"), sketch(F.col("a"), size), sketch(F.col("b"), size))).collect()
+    assert all(math.isclose(r[0], 1 - len(set(a) ^ set(b)) / (len(a) + len(b))) for r, (a, b) in zip(got, sets))
