@@ -18,6 +18,12 @@ from carestrata.llm.string_tiling import find_passages
 from carestrata.llm.tables import read_table, stored
 
 
+# The least score of a text in one of the corpus's languages, by its number of letters. Sentences in other
+# languages of the same script score 0.2 to 0.32, known ones from 0.31 on, and long known texts from 0.37
+# on. Single words of either kind score alike, so that nearly all of them stay.
+LEAST_SCORES = {100: 0.34, 40: 0.3, 0: 0.1}
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id occurs in ``rejected``; rows with a null id stay."""
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
@@ -25,8 +31,11 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages: texts without letters or like none of them go."""
-    found = identify_languages(docs, fit_languages(docs))
-    return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.1)))
+    letters = F.length(F.regexp_replace(F.substring("text", 1, 1000), r"[^\p{L}]+", ""))
+    keyed = docs.select(F.struct("doc_id", letters.alias("letters")).alias("doc_id"), "text")
+    found = identify_languages(keyed, fit_languages(docs)).select("doc_id.*", "lang_pred", "score")
+    least = F.coalesce(*[F.when(F.col("letters") >= n, score) for n, score in LEAST_SCORES.items()])
+    return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from carestrata.llm.factor_machine import fit_quality, score_quality
 from carestrata.llm.ngram_trie import fit_trie, score_texts
 from carestrata.llm.paragraph_sketch import CELLS, fingerprint_versions, likeness, sketch
 from carestrata.llm.string_kernel import fit_languages, identify_languages
+from corpus_pipeline import keep_known_languages
 
 ODD = [(9001, None), (9002, ""), (9003, "  \n"), (9004, "123 --- 456"), (9005, "one"), (9005, "one")]
 WORDS = {"en": "the of and with house river that there which great".split(), "de": "der und nicht haus straße über schön wird eine ich".split()}
@@ -32,6 +33,16 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_texts_in_other_languages_of_the_same_script_go(spark):
+    rows = [(i, t, lang) for lang, start in (("en", 0), ("de", 500)) for i, t in enumerate(texts(lang, 60, start), start)]
+    other = [(900, "Wczoraj wieczorem poszli do kina, aby zobaczyć nowy film o dzieciach z naszej wsi.", None),
+             (901, "Eilen illalla menimme elokuviin katsomaan uutta elokuvaa kylämme lapsista.", None)]
+    few = [(950, "house", "en"), (951, "und nicht", "de")]
+    docs = spark.createDataFrame(rows + other + few + [(960, None, None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in keep_known_languages(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows + few}
+
+
 def test_quality(spark):
     good = [(i, t, 200, 1) for i, t in enumerate(texts("en", 80, 1))]
     bad = [(500 + i, t.upper().replace(" ", "!! "), 200, 0) for i, t in enumerate(texts("en", 40, 2))]
