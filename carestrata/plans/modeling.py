@@ -22,7 +22,8 @@ from carestrata.sources import lake
 
 TRAIN, VALIDATION, TEST = (n for n, _ in SPLITS.shares)
 PRODUCTION = SPLITS.rest
-PRED_COLUMNS = ["person_id", "split", "y_true", "y_pred", "proba_low", "proba_medium", "proba_high"]
+PROBABILITIES = ("proba_low", "proba_medium", "proba_high")
+PRED_COLUMNS = ["person_id", "split", "y_true", "y_pred", *PROBABILITIES]
 
 
 # ----------------------------------------------------------------------------------------------
@@ -71,9 +72,9 @@ def baseline_predictions(spark: SparkSession, data_dir: str, split: str = TEST)
     return spark.read.parquet(path)
 
 
-def _one_hot(pred: str) -> list:
+def one_hot(pred: str) -> list:
     return [F.when(F.col(pred) == c, 1.0).otherwise(0.0).alias(ml_col) for c, ml_col in
-            zip(CLASSES, ("proba_low", "proba_medium", "proba_high"))]
+            zip(CLASSES, PROBABILITIES)]
 
 
 def evaluate(preds: DataFrame, group_cols: list[str], true_col: str = "y_true", pred_col: str = "y_pred") -> DataFrame:
@@ -90,7 +91,7 @@ def baseline_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     bp = baseline_predictions(spark, s, TEST)
     parts = []
     for name, col in (("majority", "y_pred_b1_majority"), ("visits_rule", "y_pred_b2_visits_rule")):
-        parts.append(bp.select(F.lit(name).alias("baseline"), "y_true", F.col(col).alias("y_pred"), *_one_hot(col)))
+        parts.append(bp.select(F.lit(name).alias("baseline"), "y_true", F.col(col).alias("y_pred"), *one_hot(col)))
     preds = parts[0].unionByName(parts[1])
     out = evaluate(preds, ["baseline"]).select("baseline", "n", "accuracy", "macro_f1", "high_recall", "roc_auc_ovr")
     out.write.mode("overwrite").json(s.output_path("baseline_metrics"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.operators import drift
 from carestrata.operators import monitoring as mon
 from carestrata.operators.features import demographics
 from carestrata.plans.claims import _study
-from carestrata.plans.modeling import suggested_constraints_stage
-from carestrata.streaming.capture import request_field_names
+from carestrata.plans.modeling import TRAIN, feature_matrix_stage, suggested_constraints_stage, vocabulary
+from carestrata.sources.claims import request_field_names
 
 
 def ground_truth_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +94,23 @@ def data_quality_violations(spark: SparkSession, data_dir: str, seconds: int = 3
     values, whether the check failed, and how many inputs failed any check in that window.
     """
     s = _study(spark, data_dir)
-    states = [r["state"] for r in s.tables["locations"].select("state").distinct().collect()]
     out = mon.constraint_violations(s.tables["inference_log"], suggested_constraints_stage(s),
-                                    request_field_names(states), seconds)
+                                    request_field_names(s.tables["request_fields"]), seconds)
     path = s.output_path("data_quality_violations")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Hourly gap between each model input's distribution in captured requests and in the train split.
+
+    One row per hour with a well-formed request and input: requests, drift (0 for equal distributions,
+    at most 1) and whether it exceeds ``threshold``. The report is written with the study's outputs.
+    """
+    s = _study(spark, data_dir)
+    trained = feature_matrix_stage(s).where(F.col("split") == TRAIN)
+    out = drift.feature_drift(trained, vocabulary(s).feature_names, s.tables["inference_log"],
+                              request_field_names(s.tables["request_fields"]), 3600, threshold)
+    path = s.output_path(f"feature_drift_{threshold:g}")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

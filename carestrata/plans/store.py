@@ -23,7 +23,8 @@ from carestrata.config import TRAINING_COLUMNS
 from carestrata.plans.claims import _study, training_stage
 from carestrata.session import workspace_path
 from carestrata.sources import lake
-from carestrata.sources.claims import ALL_TABLES, TABLE_SCHEMAS, table_path
+from carestrata.sources.claims import ALL_TABLES, table_path
+from carestrata.sources.release import read_csv, typed
 
 MANIFEST_SCHEMA = "table_name string, path string, size long, rows long, ingested_at timestamp"
 
@@ -32,23 +33,9 @@ class IngestMismatch(RuntimeError):
     """Stored rows differ from source rows."""
 
 
-def _normalise_names(df: DataFrame) -> DataFrame:
-    return df.toDF(*[c.strip().lower() for c in df.columns])
-
-
 def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table; CSV sources take the declared schema by (normalised) column name."""
-    if fmt == "parquet":
-        df = spark.read.parquet(path)
-        df = _normalise_names(df)
-    else:
-        raw = _normalise_names(spark.read.option("header", True).csv(path))
-        df = raw
-    schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        df = df.select(*[(F.col(f.name).cast(f.dataType) if f.name in df.columns
-                          else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
-    return df
+    """Read one raw table with its declared types; columns beyond the declared ones are kept."""
+    return typed(spark.read.parquet(path), name) if fmt == "parquet" else read_csv(spark, path, name)
 
 
 def ingest(spark: SparkSession, source_dir: str, lake_dir: str, tables=ALL_TABLES, fmt: str = "parquet") -> DataFrame:

@@ -9,7 +9,7 @@ from carestrata.operators import monitoring as mon
 from carestrata.operators.models import TierModel
 from carestrata.plans.claims import _study
 from carestrata.plans.modeling import champion, model_path, vocabulary
-from carestrata.sources.claims import table_path
+from carestrata.sources.claims import request_field_names, table_path
 from carestrata.streaming import capture, labels, traffic
 
 
@@ -18,19 +18,24 @@ def _paths(s, name: str) -> tuple[str, str]:
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def traffic_windows_stream(spark: SparkSession, data_dir: str, period_seconds: int = 300,
-                           lateness: str | None = None) -> DataFrame:
+def traffic_windows_stream(spark: SparkSession, data_dir: str, period_seconds: int = 300) -> DataFrame:
     """Requests, errors and mean latency per tumbling window, computed as a stream."""
     s = _study(spark, data_dir)
-    out, ckpt = _paths(s, f"traffic_windows_{period_seconds}s_{lateness or 'exact'}")
-    traffic.run_windows(spark, table_path(s.data_dir, "inference_log"), out, ckpt, period_seconds, lateness)
+    out, ckpt = _paths(s, f"traffic_by_hour_{period_seconds}s")
+    traffic.run_windows(spark, table_path(s.data_dir, "inference_log"), out, ckpt, period_seconds)
     return traffic.current_windows(spark, out)
 
 
 def threshold_alarms_stream(spark: SparkSession, data_dir: str, min_errors: int = 1,
                             latency_threshold_us: float = 30000.0) -> DataFrame:
-    """Alarms on the streamed five-minute windows: one row per window and alarm that fires."""
-    return mon.threshold_alarms(traffic_windows_stream(spark, data_dir, 300), min_errors, latency_threshold_us)
+    """Alarms on the streamed five-minute windows: one row per window and alarm that fires.
+
+    New ones are also sent to the study's alarm table, each once however often the job runs.
+    """
+    s = _study(spark, data_dir)
+    alarms = mon.threshold_alarms(traffic_windows_stream(spark, s, 300), min_errors, latency_threshold_us)
+    traffic.send_alarms(alarms, s.stream_path(f"alarms_{min_errors}_{latency_threshold_us:g}"))
+    return alarms
 
 
 def labelled_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +59,7 @@ def score_and_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _study(spark, data_dir)
     run = champion(s)["run"]
     model = TierModel.load(spark, model_path(s, run))
-    states = [r["state"] for r in s.tables["locations"].select("state").distinct().collect()]
-    fields = capture.request_field_names(states)
-    out, ckpt = _paths(s, f"capture_{run}")
+    fields = request_field_names(s.tables["request_fields"])
+    out, ckpt = _paths(s, f"captured_by_hour_{run}")
     capture.run_capture(spark, table_path(s.data_dir, "inference_log"), model, vocabulary(s), fields, out, ckpt)
     return capture.capture_log(spark, out)

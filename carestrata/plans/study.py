@@ -25,12 +25,13 @@ _CODE_VERSION: str | None = None
 
 
 def code_version() -> str:
-    """Hash of this package's source files."""
+    """Hash of the source files that stages are built with; the text-corpus jobs build none."""
     global _CODE_VERSION
     if _CODE_VERSION is None:
         root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
         h = hashlib.sha256()
-        for dirpath, _, files in sorted(os.walk(root)):
+        for dirpath, folders, files in os.walk(root):
+            folders[:] = sorted(set(folders) - {"llm"})
             for f in sorted(files):
                 if f.endswith((".py", ".sql")):
                     with open(os.path.join(dirpath, f), "rb") as fh:

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from carestrata.sources import lake
+
 L, I, S, D = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType()
 TS = T.TimestampType()
 
@@ -61,6 +63,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("proba_medium", D), ("proba_high", D), ("predicted_risk", S), ("latency_us", L),
         ("status_code", I), ("model_version", S),
     ),
+    "request_fields": _schema(("position", L), ("input_name", S)),
     "ground_truth": T.StructType([
         T.StructField("event_id", S, True),
         T.StructField("ground_truth", T.StructType([
@@ -92,9 +95,9 @@ def table_path(data_dir: str, name: str) -> str:
     """``<dir>/<name>.parquet`` when present, else ``<dir>/<name>`` (a folder of part files)."""
     base = data_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    spark = SparkSession.getActiveSession() if "://" in base else None
+    found = lake.exists(spark, candidate) if spark else "://" in base or os.path.exists(candidate)
+    return candidate if found else f"{base}/{name}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
@@ -111,3 +114,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
 def load_tables(spark: SparkSession, data_dir: str, names=CLAIMS_TABLES) -> dict[str, DataFrame]:
     """Lazy typed DataFrames of several tables keyed by name."""
     return {n: read_table(spark, data_dir, n) for n in names}
+
+
+def request_field_names(fields: DataFrame) -> list[str]:
+    """The input names of a captured request in the order of their places; a table of fixed size."""
+    return [r["input_name"] for r in fields.orderBy("position").collect()]

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the files and folders directly under ``path``, sorted."""
+    fs, p = _fs(spark, path)
+    return sorted(st.getPath().toString() for st in fs.listStatus(p))
+
+
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, size in bytes, modification time in ms) of every data file under ``path``."""
     fs, p = _fs(spark, path)

@@ -3,9 +3,9 @@
 Requests are the encoded feature row as comma-separated numbers in a fixed field order.  The
 champion's inputs are picked from those fields by name, so the model's vocabulary may be a
 subset of the request's fields; a request that is not exactly the expected number of numbers
-is logged with null probabilities and status 'error'.  Repeated rows of an event are dropped
-by event id before scoring, and each micro-batch writes its rows to ``<output>/batch=<id>``
-(overwritten on replay), so a restart loses no event and logs none twice.
+is logged with null probabilities and status 'error'.  Repeated rows of an event are scored
+once, and each micro-batch writes its rows to ``<output>/batch=<id>`` (overwritten on replay),
+so a restart loses no event and logs none twice.
 """
 
 from __future__ import annotations
@@ -14,23 +14,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.config import NUMERIC_FEATURES
 from carestrata.operators.encoding import Vocabulary, parse_request
 from carestrata.operators.models import TierModel
-from carestrata.streaming.traffic import deduplicated, log_stream
+from carestrata.streaming.traffic import log_stream, new_events
 
 CAPTURE_COLUMNS = ["event_id", "ts", "request", "proba_low", "proba_medium", "proba_high", "predicted_risk",
                    "status"]
 
 
-def request_field_names(states: list[str]) -> list[str]:
-    """Field order of a captured request: 17 numbers, age bands, genders, then the states."""
-    bands = ["65-74", "75-84", "85+", "<65"]
-    genders = ["Female", "Male", "Unknown"]
-    return (list(NUMERIC_FEATURES) + [f"age_band_{b}" for b in bands] + [f"gender_{g}" for g in genders]
-            + [f"state_{s}" for s in sorted(states)])
-
-
 def score_requests(batch: DataFrame, model: TierModel, vocab: Vocabulary, fields: list[str]) -> DataFrame:
     values = parse_request(F.col("request"), len(fields))
     index = {n: i for i, n in enumerate(fields)}
@@ -48,16 +39,15 @@ def score_requests(batch: DataFrame, model: TierModel, vocab: Vocabulary, fields
 
 
 def run_capture(spark: SparkSession, log_path: str, model: TierModel, vocab: Vocabulary, fields: list[str],
-                output: str, checkpoint: str, lateness: str | None = None) -> None:
-    events = deduplicated(log_stream(spark, log_path), lateness).select("event_id", "ts", "request")
-
+                output: str, checkpoint: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        score_requests(batch, model, vocab, fields).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        fresh = new_events(batch, batch_id, f"{output}/events").select("event_id", "ts", "request")
+        score_requests(fresh, model, vocab, fields).write.mode("overwrite").parquet(f"{output}/scores/batch={batch_id}")
 
-    q = (events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    q = (log_stream(spark, log_path).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def capture_log(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*CAPTURE_COLUMNS)
+    return spark.read.parquet(f"{output}/scores").select(*CAPTURE_COLUMNS)

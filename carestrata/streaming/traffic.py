@@ -1,14 +1,11 @@
 """Streaming traffic windows over the captured scoring log.
 
-The log is read as a file stream.  Repeated rows of an event are dropped by event id, then
-requests, errors and latency are aggregated per tumbling window in update mode.  Each
-micro-batch writes the windows it changed to ``<output>/batch=<id>``, overwriting that folder,
-so a batch replayed after a restart rewrites its own files instead of adding copies.  The
-current result is the newest version of each window across batches.
-
-Without a lateness bound every row counts in its own window however late it arrives; the
-de-duplication state then holds every event id seen.  With ``lateness`` set, a watermark
-bounds that state and rows later than the bound are dropped by Spark.
+The log is read as a file stream, and every row counts in the window of its own time, however late
+it arrives. Copies of an event share their time, so a repeated row can only match events of its own
+hour: each micro-batch stores its new event ids by hour and reads back the hours that it touches. The
+stream itself keeps no state. Counts of new events add up, so each micro-batch writes its own to
+``batch=<id>`` and the windows are the sums over all batches. A batch that is repeated after a restart
+replaces its folders.
 """
 
 from __future__ import annotations
@@ -40,11 +37,18 @@ def log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = N
     return table_stream(spark, path, "inference_log", files_per_trigger)
 
 
-def deduplicated(events: DataFrame, lateness: str | None) -> DataFrame:
-    if lateness is None:
-        return events.dropDuplicates(["event_id"])
-    # Copies of an event are identical, so (event_id, ts) de-duplicates within the watermark.
-    return events.withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"])
+def new_events(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """The events of a micro-batch that no earlier one had, each once; their ids are stored in ``folder``."""
+    spark = batch.sparkSession
+    once = batch.dropDuplicates(["event_id"]).withColumn("hour", F.date_trunc("hour", F.col("ts")).cast("long"))
+    if batch_id and lake.exists(spark, folder):
+        # The hours of one micro-batch are few, and their folders are all that is read.
+        hours = [r["hour"] for r in once.select("hour").distinct().collect()]
+        stored = spark.read.schema("event_id string, batch long, hour long").parquet(folder)
+        known = stored.where(F.col("hour").isin(hours) & (F.col("batch") < batch_id)).select("event_id")
+        once = once.join(known, "event_id", "left_anti")
+    once.select("event_id", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{folder}/batch={batch_id}")
+    return once.drop("hour")
 
 
 def window_counts(events: DataFrame, period_seconds: int) -> DataFrame:
@@ -54,24 +58,35 @@ def window_counts(events: DataFrame, period_seconds: int) -> DataFrame:
 
 
 def run_windows(spark: SparkSession, log_path: str, output: str, checkpoint: str, period_seconds: int = 300,
-                lateness: str | None = None, files_per_trigger: int | None = None) -> None:
+                files_per_trigger: int | None = None) -> None:
     """Process every available log file, then stop (``availableNow``); safe to rerun."""
-    counts = window_counts(deduplicated(log_stream(spark, log_path, files_per_trigger), lateness), period_seconds)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        fresh = new_events(batch.select("event_id", "ts", "status_code", "latency_us"), batch_id, f"{output}/events")
+        window_counts(fresh, period_seconds).write.mode("overwrite").parquet(f"{output}/counts/batch={batch_id}")
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    q = (log_stream(spark, log_path, files_per_trigger).writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def current_windows(spark: SparkSession, output: str) -> DataFrame:
-    """Newest version of every window written by :func:`run_windows`."""
-    schema = "window_start timestamp, requests long, errors long, latency_sum long, batch long"
-    if not lake.exists(spark, output):
-        return spark.createDataFrame([], "window_start timestamp, requests long, errors long, mean_latency_us double")
-    raw = spark.read.schema(schema).parquet(output)
-    latest = raw.groupBy("window_start").agg(F.max_by(F.struct("requests", "errors", "latency_sum"), "batch").alias("v"))
-    return latest.select("window_start", F.col("v.requests").alias("requests"), F.col("v.errors").alias("errors"),
-                         (F.col("v.latency_sum") / F.col("v.requests")).alias("mean_latency_us"))
+    """The windows so far: the sums over all micro-batches of :func:`run_windows`."""
+    schema = "window_start timestamp, requests long, errors long, latency_sum long"
+    counts = f"{output}/counts"
+    parts = spark.read.schema(schema).parquet(counts) if lake.exists(spark, counts) else spark.createDataFrame([], schema)
+    return parts.groupBy("window_start").agg(
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
+        (F.sum("latency_sum") / F.sum("requests")).alias("mean_latency_us"))
+
+
+def send_alarms(alarms: DataFrame, sink: str) -> None:
+    """Appends the alarms (window_start, alarm, value) that ``sink`` does not hold yet.
+
+    An alarm is known by its window and name, so a restart repeats none, and one whose value changes
+    as late rows arrive is sent with its first value.
+    """
+    spark = alarms.sparkSession
+    if lake.exists(spark, f"{sink}/_SUCCESS"):
+        sent = spark.read.schema(alarms.schema).parquet(sink).select("window_start", "alarm")
+        alarms = alarms.join(sent, ["window_start", "alarm"], "left_anti")
+    alarms.write.mode("append").parquet(sink)

@@ -72,6 +72,24 @@ def test_traffic_stream_equals_batch_after_restart(spark, tmp_path):
     assert [r[1] for r in batch] == [3, 1, 1, 1]
 
 
+def test_each_alarm_is_sent_once(spark, tmp_path):
+    sink, schema = str(tmp_path / "alarms"), "window_start timestamp, alarm string, value double"
+    first = [(T0, "errors", 2.0), (T0, "latency", 40000.0)]
+    for alarms in (first, first, [*first[:1], (T0 + dt.timedelta(minutes=5), "errors", 1.0)]):
+        traffic.send_alarms(spark.createDataFrame(alarms, schema), sink)
+    sent = sorted((r.window_start, r.alarm) for r in spark.read.parquet(sink).collect())
+    assert sent == [(T0, "errors"), (T0, "latency"), (T0 + dt.timedelta(minutes=5), "errors")]
+
+
+def test_a_repeated_batch_replaces_itself(spark, tmp_path):
+    folder = str(tmp_path / "events")
+    log = spark.createDataFrame([_log_row("a", 0), _log_row("b", 70), _log_row("b", 70)], TABLE_SCHEMAS["inference_log"])
+    for batch in (0, 0, 1, 1, 2):
+        rows = log if batch < 2 else log.unionByName(spark.createDataFrame([_log_row("c", 0)], log.schema))
+        found = sorted(r.event_id for r in traffic.new_events(rows, batch, folder).collect())
+        assert found == {0: ["a", "b"], 1: [], 2: ["c"]}[batch]
+
+
 def test_threshold_alarms(spark):
     windows = spark.createDataFrame([(T0, 5, 0, 100.0), (T0 + dt.timedelta(minutes=5), 3, 2, 30000.0)],
                                     "window_start timestamp, requests long, errors long, mean_latency_us double")
