@@ -75,14 +75,6 @@ def text_features(texts: pa.Array, lengths: pa.Array) -> Features:
     return Features(index, value.astype(np.float32), bounds)
 
 
-def table_features(sample: pa.Table) -> Features:
-    """Features of all rows of a table (text, length), made from a little text at a time."""
-    parts = [text_features(b["text"], b["length"]) for b in small_slices(iter(sample.combine_chunks().to_batches()), "text")]
-    sizes = np.concatenate([np.diff(p.bounds) for p in parts])
-    return Features(np.concatenate([p.index for p in parts]), np.concatenate([p.value for p in parts]),
-                    np.concatenate(([0], np.cumsum(sizes))))
-
-
 @dataclass
 class FactorMachine:
     bias: float
@@ -135,23 +127,37 @@ class FactorMachine:
         return model
 
 
-def fit_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars",
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars",
                 label_col: str = "quality", sample_size: int = 6000) -> FactorMachine | None:
     """Learns a 0/1 label from a sample of about ``sample_size`` texts, balanced over both labels.
 
-    The rows weigh by their label's true share, so that scores stay probabilities. Rows with a null
-    label are left out; without any other row there is no model.
+    The sample is drawn from ``labels`` (id and label), so that only its texts are looked up, and
+    their features are made where the texts are. The rows weigh by their label's true share, so that
+    scores stay probabilities. Rows with a null label are left out; without any other row there is
+    no model.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                           F.col(length_col).alias("length"), F.col(label_col).cast("int").alias("label"))
+    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches, "text"):
+            found = text_features(batch["text"], batch["length"])
+            lists = [pa.ListArray.from_arrays(pa.array(found.bounds, pa.int32()), pa.array(x)) for x in (found.index, found.value)]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], *lists], names=["id", "label", "index", "value"])
+
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     chosen, counts = balanced_sample(rows, "id", "label", sample_size)
     if not counts:
         return None
-    sample = chosen.orderBy("id", "text", "length", "label").toArrow()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(length_col).alias("length"))
+    kind = texts.schema["id"].dataType.simpleString()
+    sample = texts.join(F.broadcast(chosen), "id").mapInArrow(
+        featurise, f"id {kind}, label int, index array<long>, value array<float>").orderBy("id", "label").toArrow()
+    if not sample.num_rows:
+        return None
     truth = sample["label"].to_numpy()
     drawn = {c: max((truth == c).sum(), 1) for c in counts}
     weights = np.array([counts[c] / drawn[c] for c in truth.tolist()])
-    return FactorMachine.fit(table_features(sample), truth.astype(np.float64), weights / weights.mean())
+    index, value = (sample[c].combine_chunks() for c in ("index", "value"))
+    features = Features(index.flatten().to_numpy(), value.flatten().to_numpy(), np.concatenate(([0], np.cumsum(index.value_lengths().to_numpy()))))
+    return FactorMachine.fit(features, truth.astype(np.float64), weights / weights.mean())
 
 
 def score_quality(docs: DataFrame, model: FactorMachine | None, id_col: str = "doc_id", text_col: str = "text",
@@ -181,5 +187,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = fold(F.col("doc_id"), 3) == 1
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
-    scored = score_quality(docs, fit_quality(docs.where(~held_out).join(labels, "doc_id")))
+    scored = score_quality(docs, fit_quality(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -8,7 +8,8 @@ to the template that they form, or to the leaf's main one if it agrees with that
 line that recurs as it stands is a template too, and takes in the rare lines that agree with it.
 Templates of many documents are dropped from all but the first one.
 Long lines do not recur by chance, so that two documents are enough for them.
-Lines shorter than the tree is deep are a leaf each, and need more documents.
+Lines shorter than the tree is deep are a leaf each, and need more documents. Lines without a word of
+letters only, such as rows of numbers or a lone bracket, are content that happens to agree: they stay.
 
 Only built-in column functions are used.
 """
@@ -45,8 +46,7 @@ def document_lines(rows: DataFrame, depth: int) -> DataFrame:
     """
     # Masking inside the array makes each masked line a column that later steps read, not recompute.
     lines = rows.select("id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), masked))).alias("line"))
-    lines = lines.withColumn("words", word_count(F.col("line"))).where(
-        (F.col("words") >= depth) | (F.trim(F.replace("line", F.lit(FIELD), F.lit(""))) != ""))
+    lines = lines.where(F.col("line").rlike(r"\p{L}")).withColumn("words", word_count(F.col("line")))
     return lines.select("id", "line", F.xxhash64("line").alias("key"), "words",
                         F.xxhash64("words", F.substring_index("line", " ", depth)).alias("leaf"))
 
@@ -103,20 +103,34 @@ def recurring_lines(rows: DataFrame, lines: DataFrame, depth: int, min_docs: int
     return wholes.unionByName(formed.select("key", F.col("least").alias("first")))
 
 
+def copies(found: DataFrame, lines: DataFrame, part: float) -> DataFrame:
+    """_id of every document that shares ``part`` of its words, and of the other's, with one first document."""
+    sizes = lines.groupBy("id").agg(F.sum("words").alias("size"))
+    shared = found.groupBy("id", "first").agg(F.sum("words").alias("shared"))
+    most = shared.groupBy("id").agg(F.max_by(F.struct("first", "shared"), F.struct("shared", "first")).alias("m")).select("id", "m.*")
+    both = most.join(sizes, "id").join(sizes.select(F.col("id").alias("first"), F.col("size").alias("first_size")), "first")
+    return both.where(F.col("shared") >= part * F.greatest("size", "first_size")).select(F.col("id").alias("_id"))
+
+
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 3,
-                         min_docs: int = 3, min_fixed: float = 0.8, dropped_col: str | None = None) -> DataFrame:
+                         min_docs: int = 3, min_fixed: float = 0.8, dropped_col: str | None = None,
+                         spare_copies: float | None = None) -> DataFrame:
     """``docs`` without the lines whose template occurs in ``min_docs`` documents or more.
 
     Lines of over ``LONG`` words need two documents, those of fewer than ``depth`` words ``SHORT_DOCS``.
     The document with the least id keeps the template's lines, so that no content is lost. All rows
     and columns stay; a text whose lines all go becomes empty, a null text stays null. Rows that
     repeat an id count once for each row. ``dropped_col`` names an added column with the number of
-    lines dropped.
+    lines dropped. With ``spare_copies``, a text stays whole if it shares that part of its words, and of
+    the other's, with the first document of its recurring lines: it is a copy of that document, not a
+    text with boilerplate, and would leave a fragment.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = stored(document_lines(rows, depth).select("id", "key", "leaf", "words"))
-    dropped = lines.join(recurring_lines(rows, lines, depth, min_docs, min_fixed), "key").where("id <> first").groupBy(
-        F.col("id").alias("_id")).agg(F.collect_set("key").alias("_keys"))
+    found = lines.join(recurring_lines(rows, lines, depth, min_docs, min_fixed), "key").where("id <> first")
+    dropped = found.groupBy(F.col("id").alias("_id")).agg(F.collect_set("key").alias("_keys"))
+    if spare_copies is not None:
+        dropped = dropped.join(copies(found, lines, spare_copies), "_id", "left_anti")
     split = F.split(text_col, "\n")
     left = F.filter(split, lambda line: ~F.array_contains("_keys", F.xxhash64(masked(line))))
     joined = docs.join(dropped, F.col(id_col) == F.col("_id"), "left")

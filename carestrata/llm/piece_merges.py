@@ -8,6 +8,7 @@ until no pair can merge. Only the vocabulary is taken from the model file.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import os
 import re
 from collections.abc import Iterator, Sequence
@@ -24,6 +25,7 @@ from carestrata.llm.word_arrays import small_slices
 MARK = "▁"  # stands for a space in pieces
 NEVER = np.iinfo(np.int32).max
 MAX_CACHED_WORDS = 300_000
+LONG_WORD = 4096  # characters; longer words merge by a queue
 
 
 @dataclass
@@ -86,6 +88,12 @@ class PieceVocabulary:
         return (np.array(keys, dtype=np.int64)[by_key], np.array(ranks, dtype=np.int32)[by_key],
                 np.array(results, dtype=np.int64)[by_key])
 
+    @cached_property
+    def pairs(self) -> dict[int, tuple[int, int]]:
+        """Rank and result of every mergeable pair, by its key."""
+        keys, ranks, results = (x.tolist() for x in self.merges)
+        return dict(zip(keys, zip(ranks, results)))
+
     def _symbol(self, text: str) -> int | None:
         return self.ids.get(text, len(self.pieces) + ord(text) if len(text) == 1 else None)
 
@@ -134,10 +142,43 @@ def pair_ranks(vocabulary: PieceVocabulary, left: np.ndarray, right: np.ndarray)
     return np.where(found, ranks[at], NEVER), results[at]
 
 
+def merge_by_queue(symbols: np.ndarray, vocabulary: PieceVocabulary) -> np.ndarray:
+    """The fully merged symbols of one long word.
+
+    Rounds over a whole array cost too much where a word needs thousands of them. A queue by rank
+    and place looks at the neighbours of each merge only.
+    """
+    ranks, results = pair_ranks(vocabulary, symbols[:-1], symbols[1:])
+    found = np.flatnonzero(ranks != NEVER)
+    own = [*symbols.tolist(), -1]
+    queue = [(r, i, own[i], own[i + 1], m) for r, i, m in zip(ranks[found].tolist(), found.tolist(), results[found].tolist())]
+    heapq.heapify(queue)
+    after, before = list(range(1, len(own) + 1)), list(range(-1, len(own) - 1))
+    while queue:
+        _, i, left, right, merged = heapq.heappop(queue)
+        j = after[i]
+        if own[i] != left or own[j] != right:
+            continue
+        own[i], own[j], after[i] = merged, -2, after[j]
+        before[after[j]] = i
+        for a, b in ((before[i], i), (i, after[i])):
+            if a >= 0 and (pair := vocabulary.pairs.get(own[a] << 21 | own[b])):
+                heapq.heappush(queue, (pair[0], a, own[a], own[b], pair[1]))
+    return np.array([s for s in own[:-1] if s != -2], dtype=np.int64)
+
+
 def encode_words(words: Sequence[str], vocabulary: PieceVocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all words in one array, and the bounds of each word's ids. No word may be empty."""
     symbols = vocabulary.characters[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
-    word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    if (long := np.flatnonzero(sizes > LONG_WORD)).size:
+        ends, parts, at = np.cumsum(sizes), [], 0
+        for i in long:
+            start = ends[i] - sizes[i]
+            parts += [symbols[at:start], merge_by_queue(symbols[start:ends[i]], vocabulary)]
+            at, sizes[i] = ends[i], len(parts[-1])
+        symbols = np.concatenate([*parts, symbols[at:]])
+    word = np.repeat(np.arange(len(words)), sizes)
     rank = np.full(len(symbols), NEVER, dtype=np.int32)
     merged = np.zeros(len(symbols), dtype=np.int64)
     dirty = np.flatnonzero(word[:-1] == word[1:])

@@ -1,6 +1,6 @@
 """Language identification with a string kernel.
 
-Two texts are alike if they share many character n-grams of every length up to four, whatever their
+Two texts are alike if they share many n-grams of one to four bytes of UTF-8, whatever their
 counts: the blended-spectrum presence kernel. Kernel ridge regression, one language against the
 rest, is solved on a sample through Nystrom landmarks. As the kernel is an inner product of presence
 vectors, the landmarks and the regression weights fold into one matrix, and a batch of texts is
@@ -86,14 +86,16 @@ class KernelClassifier:
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  sample_size: int = 3000, longest: int = 4, landmarks: int = 400, ridge: float = 1e-3) -> KernelClassifier | None:
+                  sample_size: int = 3000, longest: int = 4, landmarks: int = 400, ridge: float = 1e-3,
+                  max_classes: int = 1000) -> KernelClassifier | None:
     """Learns the languages of ``lang_col`` from a balanced sample of about ``sample_size`` texts.
 
-    Rows with a null text or language are left out; without any other row there is no model.
+    Rows with a null text or language are left out; without any other row there is no model. Of more than
+    ``max_classes`` languages only the most frequent ones are learned.
     """
     usable = labelled.where(F.col(text_col).rlike(r"\p{L}")).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    chosen, counts = balanced_sample(usable, "id", "lang", sample_size)
+    chosen, counts = balanced_sample(usable, "id", "lang", sample_size, max_classes)
     if not counts:
         return None
     sample = chosen.orderBy("id", "text").toArrow()

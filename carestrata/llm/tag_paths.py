@@ -36,8 +36,13 @@ FURNITURE = {"nav", "footer", "aside", "form", "head", "menu", "dialog", "button
 # The first group names places of a layout, as wrappers often do; the other text that is no content.
 FURNITURE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:(banner|breadcrumbs?|footer|header|masthead|menu|nav\w*|pagination|share|sidebar|social|"
-    r"toolbar|widget)|ads?|advert\w*|comments?|cookies?|consent|disqus|legal|modal|newsletter|notice|popup|"
+    r"toolbar|widget)|ads?|advert\w*|comments?|cookies?|consent|discussion|disqus|legal|modal|newsletter|notice|popup|"
     r"promo\w*|related|replies|respond|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
+# Inside an article most of these words can name its own parts, such as a legal notice or related work.
+# Only names that are nothing else mark furniture there.
+ARTICLE_FURNITURE_WORDS = re.compile(
+    r"(?:^|[\s_-])(?:(share|social|toolbar|widget|sidebar|pagination|breadcrumbs?)|ads?|advert\w*|comments?|cookies?|disqus|"
+    r"newsletter|popup|promo\w*|replies|sponsor\w*|subscribe|related[\s_-](?:articles?|links?|posts?|stories))(?:$|[\s_-])", re.I)
 # What the score of text in such elements counts against the text outside them.
 LAYOUT_SHARE, OTHER_SHARE = 0.2, 0.03
 # Containers whose parts belong together.
@@ -138,7 +143,8 @@ def text_blocks(page: str, paths: PagePaths) -> Iterator[tuple[int, str]]:
         marks = " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(tag[3]))
         above = stack[-1]
         furniture = above.furniture or name in FURNITURE or name == "header" and not above.in_article
-        word = None if name in ROOTS else FURNITURE_WORDS.search(marks)
+        words = ARTICLE_FURNITURE_WORDS if above.in_article else FURNITURE_WORDS
+        word = None if name in ROOTS else words.search(marks)
         stack.append(OpenTag(name, paths.extend(above.path, name, above.in_article, word), furniture,
                              above.in_article or name in ARTICLES))
         still_open[name] += 1

@@ -5,23 +5,21 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
 
-MAX_CLASSES = 1000
-
 
 def fold(id_col: Column, folds: int) -> Column:
     """A row's fold, from 0 to ``folds - 1``, by the CRC-32 of its id written as text."""
     return F.crc32(id_col.cast("string").cast("binary")) % folds
 
 
-def balanced_sample(rows: DataFrame, id_col: str, class_col: str, size: int) -> tuple[DataFrame, dict]:
+def balanced_sample(rows: DataFrame, id_col: str, class_col: str, size: int, max_classes: int = 1000) -> tuple[DataFrame, dict]:
     """About ``size`` rows spread evenly over the classes, and the row count of each class.
 
     A row's chance is inverse to its class's count, so that rare classes are represented. The choice
     depends on ids and counts alone: the same table gives the same sample whatever its partitioning.
-    Rows with a null class are left out. At most the ``MAX_CLASSES`` largest classes are sampled.
+    Rows with a null class are left out. Only the ``max_classes`` largest classes are sampled.
     """
     counts = {r[0]: r[1] for r in rows.where(F.col(class_col).isNotNull()).groupBy(class_col).count()
-              .orderBy(F.desc("count"), class_col).limit(MAX_CLASSES).collect()}
+              .orderBy(F.desc("count"), class_col).limit(max_classes).collect()}
     if not counts:
         return rows.limit(0), counts
     share = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])

@@ -72,3 +72,15 @@ def test_odd_rows(spark):
     assert got[5] == ("", 1) and got[6] == ("", 2) and got[7][1] == 0
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string, key int, line string")
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_rows_of_numbers_and_brackets_stay(spark):
+    rows = [doc(i, f"{i} 18 3{i}\n}}\n12.5% | 3 | {i}") for i in range(12)]
+    assert {k: v for k, v in cleaned(spark, rows).items()} == {r[0]: (r[1], 0) for r in rows}
+
+
+def test_copies_can_be_left_whole(spark):
+    lines = [" ".join(f"{a}{b}" for b in "abcdefghijkl") + f" ends {a} times" for a in "mnopqrstuv"]
+    rows = [doc(i, "\n".join([*lines[:9], f"only {'xyz'[i]} has this one line"])) for i in range(3)] + [doc(5, lines[0] + "\nand more")]
+    assert {k: v[1] for k, v in cleaned(spark, rows).items()} == {0: 0, 1: 9, 2: 9, 5: 1}
+    assert {k: v[1] for k, v in cleaned(spark, rows, spare_copies=0.8).items()} == {0: 0, 1: 0, 2: 0, 5: 1}

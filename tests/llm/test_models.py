@@ -47,10 +47,10 @@ def test_quality(spark):
     good = [(i, t, 200, 1) for i, t in enumerate(texts("en", 80, 1))]
     bad = [(500 + i, t.upper().replace(" ", "!! "), 200, 0) for i, t in enumerate(texts("en", 40, 2))]
     docs = spark.createDataFrame(good + bad + [(i, t, None, None) for i, t in ODD], "doc_id long, text string, n_chars int, quality int")
-    got = {r.doc_id: r.score for r in score_quality(docs, fit_quality(docs.where("doc_id % 3 <> 1"))).collect()}
+    got = {r.doc_id: r.score for r in score_quality(docs, fit_quality(docs, docs.where("doc_id % 3 <> 1"))).collect()}
     assert all((got[i] >= 0.5) == bool(q) for i, _, _, q in good + bad)
     assert all(0 <= got[i] <= 1 for i, _ in ODD)
-    assert fit_quality(docs.limit(0)) is None
+    assert fit_quality(docs, docs.limit(0)) is None and fit_quality(docs.limit(0), docs) is None
 
 
 def test_elias_fano_equals_plain_search():

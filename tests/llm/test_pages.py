@@ -45,6 +45,16 @@ def test_wrappers_named_as_furniture_keep_their_content():
     assert main_text(page(short + f"<div id='comments'>{text}</div>")) == "A short report, of one paragraph. No more."
 
 
+def test_parts_of_an_article_stay_whatever_their_class():
+    parts = ['<p class="legal">The court, in the end, found for the plaintiff, and so it goes on.</p>',
+             '<div class="related-work"><p>Others, before us, have tried this too. They failed, mostly.</p></div>',
+             '<section class="discussion"><p>We think, on the whole, that tides matter. More work, please.</p></section>']
+    got = main_text(page(ARTICLE.replace("</article>", "".join(parts) + "<div class='ad'><p>Buy, now, this boat. It sails.</p></div></article>")))
+    assert "plaintiff" in got and "tried this too" in got and "tides matter" in got and "Buy" not in got
+    comments = "<section class='discussion'><p>I disagree, strongly, with all of this, and so does my cousin.</p></section>"
+    assert "cousin" not in main_text(page(ARTICLE + comments))
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 1), (2, None, "", 1), (3, "u", "just text < 3 & more", 1), (3, "u", "just text < 3 & more", 1),
             (4, "u", "<p" * 2000, 1), (5, "u", "<nav>only a menu</nav>", 1)]

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 
@@ -38,6 +39,17 @@ def test_ids_and_text_equal_the_library(library):
         assert decoded == decode_ids(expected, vocabulary) == library.decode(expected)
 
 
+def test_long_words_take_seconds(library):
+    rng = random.Random(9)
+    # Made up to look like encoded binary data, and runs of one letter.
+    texts = ["".join(rng.choices("ABCabcdefghijklmnoprstuvé+/019", k=400_000)), "a" * 100_000 + "中" + "=" * 5000, "ingtheand" * 3000]
+    start = time.monotonic()
+    coded = list(TextCoder(piece_vocabulary())(texts))
+    assert time.monotonic() - start < 60
+    for text, (ids, _, _) in zip(texts, coded):
+        assert ids == ",".join(map(str, library.encode(text)))
+
+
 def test_tables_with_nulls_repeats_and_clashing_columns(spark, library):
     rows = [(1, None, "x", 5), (2, "", "y", 5), (3, "Hello  world", "z", 5), (3, "Hello  world", "z", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, n_tokens int")
