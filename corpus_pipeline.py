@@ -24,23 +24,36 @@ from carestrata.llm.tables import read_table, stored
 LEAST_SCORES = {100: 0.34, 40: 0.3, 0: 0.1}
 
 
+# The part of its words that a text shares with another to count as its copy when lines are dropped.
+COPY = 0.8
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id occurs in ``rejected``; rows with a null id stay."""
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages: texts without letters or like none of them go."""
-    letters = F.length(F.regexp_replace(F.substring("text", 1, 1000), r"[^\p{L}]+", ""))
+    """Documents in one of the corpus's languages: texts without letters or like none of them go.
+
+    A corpus without any labelled text names no languages, and all its documents stay.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
     keyed = docs.select(F.struct("doc_id", letters.alias("letters")).alias("doc_id"), "text")
-    found = identify_languages(keyed, fit_languages(docs)).select("doc_id.*", "lang_pred", "score")
+    found = identify_languages(keyed, model).select("doc_id.*", "lang_pred", "score")
     least = F.coalesce(*[F.when(F.col("letters") >= n, score) for n, score in LEAST_SCORES.items()])
     return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines whose template recurs; a text that loses all its lines goes."""
-    left = drop_recurring_lines(docs, dropped_col="_dropped")
+    """Documents without lines whose template recurs; a text that loses all its lines goes.
+
+    Copies of a whole document stay whole for the next stage, which would not know their remains.
+    """
+    left = drop_recurring_lines(docs, dropped_col="_dropped", spare_copies=COPY)
     left = left.where((F.col("_dropped") == 0) | (F.trim("text") != "")).drop("_dropped")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
