@@ -50,7 +50,8 @@ class RunSpec:
     colsample: float = 0.8
     rounds: int = 40
     seed: int = 42
-    partitions: int = 16  # of the training rows; part of the model, as row sampling depends on it
+    partition_rows: int = 25_000  # training rows in a partition; part of the model, as row sampling depends on it
+    early_stop: bool = False  # boosting ends once the log loss of the validation rows no longer improves
 
 
 SWEEP: tuple[RunSpec, ...] = (
@@ -68,8 +69,9 @@ def label_index(col: str = "risk_class") -> Column:
 
 
 def as_training_frame(encoded: DataFrame) -> DataFrame:
-    """person_id, label, features (vector) from encoded rows carrying risk_class."""
-    return encoded.select("person_id", label_index().alias("label"), array_to_vector("features").alias("features"))
+    """person_id, split (if given), label, features (vector) from encoded rows carrying risk_class."""
+    keys = [c for c in ("person_id", "split") if c in encoded.columns]
+    return encoded.select(*keys, label_index().alias("label"), array_to_vector("features").alias("features"))
 
 
 def balanced_weights(train: DataFrame) -> dict[float, float]:
@@ -134,12 +136,14 @@ def argmax_class() -> Column:
     return F.element_at(F.array(*[F.lit(c) for c in CLASSES]), F.array_position(p, F.array_max(p)).cast("int"))
 
 
-def repeatable(train: DataFrame, partitions: int) -> DataFrame:
+def repeatable(train: DataFrame, partition_rows: int) -> DataFrame:
     """The training rows dealt out by member and sorted, so that a seed draws the same samples.
 
     MLlib samples rows by partition and position; both must not depend on how the input was stored
-    or shuffled. Large populations want more partitions, about one per million members.
+    or shuffled. Their number follows from the number of rows, so that small populations do not pay for
+    idle tasks in every step and large ones use the whole cluster.
     """
+    partitions = -(-train.count() // partition_rows) or 1
     return train.repartition(partitions, "person_id").sortWithinPartitions("person_id", "label")
 
 
@@ -149,7 +153,7 @@ def fit(spec: RunSpec, train: DataFrame, validation: DataFrame | None = None) ->
     With ``validation`` rows, boosting stops once their log loss no longer improves; the other
     families do not use them.
     """
-    train = repeatable(train.select("person_id", "label", "features"), spec.partitions).cache()
+    train = repeatable(train.select("person_id", "label", "features"), spec.partition_rows).cache()
     try:
         if spec.model == "logreg":
             return TierModel(spec, [_logistic(spec, train.count()).fit(train)])
@@ -177,7 +181,7 @@ def _boosters(spec: RunSpec, train: DataFrame, validation: DataFrame | None) ->
     """One booster per class against the rest; they do not depend on each other, so they fit side by side."""
     rows = train
     if validation is not None:
-        held = repeatable(validation.select(*train.columns), spec.partitions)
+        held = repeatable(validation.select(*train.columns), spec.partition_rows)
         rows = train.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)))
 
     def one(k: int) -> GBTClassificationModel:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.config import DateWindow
 from carestrata.functions import parse_date_text
 from carestrata.operators.features import members
 
@@ -25,16 +26,36 @@ SPACE = " \t\r\n\f\x0b"
 def classified_events(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every distinct event with ``reason``: null if it is usable, else no_date or no_member.
 
-    Returns event_type, event_id, person_id, event_date, code, reason and event_year. Rows that share
-    a table's key are copies and count once. Codes lose outer white space; blank ones are null.
+    Returns event_type, event_id, person_id, event_date, code, source_code (as typed), care_site_id (of
+    visits), reason and event_year. Rows that share a table's key are copies and count once. Codes lose
+    outer white space; blank ones are null.
     """
     parts = []
     for name, (key, date, code) in EVENT_TABLES.items():
-        text = F.btrim(F.col(code).cast("string"), F.lit(SPACE))
+        source_code = F.col(code).cast("string")
+        site = F.col("care_site_id") if name == "visit_occurrence" else F.lit(None).cast("long")
         parts.append(tables[name].select(F.lit(name).alias("event_type"), F.col(key).alias("event_id"), "person_id",
-                                         parse_date_text(date).alias("event_date"), F.nullif(text, F.lit("")).alias("code")))
+                                         parse_date_text(date).alias("event_date"), F.nullif(F.btrim(source_code, F.lit(SPACE)), F.lit("")).alias("code"),
+                                         source_code.alias("source_code"), site.alias("care_site_id")))
     events = reduce(DataFrame.unionByName, parts).dropDuplicates(["event_type", "event_id"])
     known = members(tables["person"]).withColumn("known", F.lit(True))
     reason = F.when(F.col("event_date").isNull(), "no_date").when(F.col("known").isNull(), "no_member")
     return events.join(known, "person_id", "left").select(
-        "event_type", "event_id", "person_id", "event_date", "code", reason.alias("reason"), F.year("event_date").alias("event_year"))
+        "event_type", "event_id", "person_id", "event_date", "code", "source_code", "care_site_id", reason.alias("reason"),
+        F.year("event_date").alias("event_year"))
+
+
+def tables_of_window(events: DataFrame, window: DateWindow) -> dict[str, DataFrame]:
+    """The event tables again, with their own column names, from stored :func:`classified_events`.
+
+    Each holds the usable events of the window's years. Stored by reason, type and year, nothing else
+    is read.
+    """
+    years = events.where(F.col("reason").isNull() & F.col("event_year").between(window.start.year, window.end.year))
+    tables = {}
+    for name, (key, date, code) in EVENT_TABLES.items():
+        kind = "string" if code.endswith("source_value") else "long"
+        tables[name] = years.where(F.col("event_type") == name).select(
+            F.col("event_id").alias(key), "person_id", F.col("event_date").cast("string").alias(date),
+            F.col("source_code").cast(kind).alias(code), "care_site_id")
+    return tables

@@ -5,19 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.operators import coverage
-from carestrata.operators.timeline import classified_events
-from carestrata.plans.claims import _study
-from carestrata.plans.study import Study
+from carestrata.plans.claims import _study, events_stage
 
 TIMELINE_COLUMNS = ["event_type", "event_id", "person_id", "event_date", "code"]
 
 
-def events_stage(s: Study) -> DataFrame:
-    """Every distinct claims event, stored by reason and year: usable ones have no reason."""
-    return s.stage("timeline", lambda: classified_events(s.tables).hint("rebalance", "reason", "event_year"),
-                   partition_by=["reason", "event_year"])
-
-
 def member_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed table of all usable claims events; the others are stored with a reason."""
     return events_stage(_study(spark, data_dir)).where("reason IS NULL").select(*TIMELINE_COLUMNS)

@@ -15,6 +15,7 @@ from carestrata.operators import features as fx
 from carestrata.operators import training as tr
 from carestrata.operators.cohort import cohort_counts
 from carestrata.operators.ranking import value_terciles
+from carestrata.operators.timeline import classified_events, tables_of_window
 from carestrata.operators.validation import feature_table_checks, training_table_checks
 from carestrata.plans.study import Study
 from carestrata.sources.claims import DATE_COLUMNS
@@ -35,10 +36,24 @@ def cohort_stage(s: Study) -> DataFrame:
     return s.stage("cohort", lambda: tr.cohort(s.tables, s.windows)[1])
 
 
+def events_stage(s: Study) -> DataFrame:
+    """Every distinct claims event, stored by reason, type and year: usable ones have no reason."""
+    parts = ["reason", "event_type", "event_year"]
+    return s.stage("timeline", lambda: classified_events(s.tables).hint("rebalance", *parts), partition_by=parts, any_settings=True)
+
+
 def outcome_scores_stage(s: Study) -> DataFrame:
     """Outcome-window utilisation and score of every cohort member (stored once, read five times)."""
-    return s.stage("outcome_scores", lambda: fx.outcome_scores(
-        cohort_stage(s), s.tables["visit_occurrence"], s.tables["drug_era"], s.windows.outcome))
+    def build():
+        events = tables_of_window(events_stage(s), s.windows.outcome)
+        return fx.outcome_scores(cohort_stage(s), events["visit_occurrence"], events["drug_era"], s.windows.outcome)
+    return s.stage("outcome_scores", build)
+
+
+def history_features_of_cohort(s: Study) -> DataFrame:
+    """The cohort's features, from the events of the history window's years alone."""
+    plain = {n: s.tables[n] for n in ("person", "locations", "observation_period")}
+    return tr.history_features(plain | tables_of_window(events_stage(s), s.windows.history), cohort_stage(s), s.windows)
 
 
 def labels_stage(s: Study) -> DataFrame:
@@ -50,7 +65,7 @@ def labels_stage(s: Study) -> DataFrame:
 def training_stage(s: Study) -> DataFrame:
     """The training table, stored partitioned by split and read back in column order."""
     def build():
-        return tr.history_features(s.tables, cohort_stage(s), s.windows).join(
+        return history_features_of_cohort(s).join(
             labels_stage(s).select("person_id", "risk_class", "split"), "person_id", "inner"
         ).withColumn("label_rule_version", F.lit(tr.LABEL_RULE_VERSION)).select(*TRAINING_COLUMNS)
     return s.stage("training_table", build, partition_by=["split"]).select(*TRAINING_COLUMNS)

@@ -7,6 +7,8 @@ always reloads the stored champion, as a separate scoring job would.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,18 +40,16 @@ def vocabulary(s: Study, fit_on: str = TRAIN) -> Vocabulary:
 
 def feature_matrix_stage(s: Study, fit_on: str = TRAIN) -> DataFrame:
     vocab = vocabulary(s, fit_on)
-    return s.stage(f"feature_matrix_{fit_on}", lambda: encode(training_stage(s), vocab))
+    return s.stage(f"feature_matrix_{fit_on}", lambda: encode(training_stage(s), vocab, ("person_id", "split", "risk_class")))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, fit_on: str = TRAIN) -> DataFrame:
     """person_id, split, features (array<double>); the vocabulary is saved beside it."""
-    return feature_matrix_stage(_study(spark, data_dir), fit_on)
+    return feature_matrix_stage(_study(spark, data_dir), fit_on).select("person_id", "split", "features")
 
 
 def _labelled_frame(s: Study, splits: tuple[str, ...]) -> DataFrame:
-    fm = feature_matrix_stage(s).where(F.col("split").isin(*splits))
-    labels = training_stage(s).select("person_id", "risk_class")
-    return ml.as_training_frame(fm.join(labels, "person_id")).join(fm.select("person_id", "split"), "person_id")
+    return ml.as_training_frame(feature_matrix_stage(s).where(F.col("split").isin(*splits)))
 
 
 # ----------------------------------------------------------------------------------------------
@@ -109,7 +109,8 @@ def fitted(s: Study, spec: ml.RunSpec) -> ml.TierModel:
     """The stored model of a run, fitted on the train split and saved on first use."""
     path = model_path(s, spec.run)
     if not lake.exists(s.spark, f"{path}/spec.json"):
-        model = ml.fit(spec, _labelled_frame(s, (TRAIN,)))
+        held = _labelled_frame(s, (VALIDATION,)) if spec.early_stop else None
+        model = ml.fit(spec, _labelled_frame(s, (TRAIN,)), held)
         model.save(s.spark, path)
         if spec.model == "boost":
             losses = ml.validation_loss_per_round(model, _labelled_frame(s, (VALIDATION,)))
@@ -141,8 +142,12 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions(_study(spark, data_dir), _spec("rf-d16-l5"))
 
 
-def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predictions(_study(spark, data_dir), _spec("boost-e01-d6-w5"))
+def train_boosted(spark: SparkSession, data_dir: str, early_stop: bool = False) -> DataFrame:
+    """Predictions of the boosted trees; ``early_stop`` ends boosting by the validation rows' log loss."""
+    spec = _spec("boost-e01-d6-w5")
+    if early_stop:
+        spec = replace(spec, run=f"{spec.run}-early", early_stop=True)
+    return predictions(_study(spark, data_dir), spec)
 
 
 def leaderboard_stage(s: Study, runs=ml.SWEEP) -> DataFrame:

@@ -65,12 +65,13 @@ class Study:
         """Names the state of the inputs: the claims tables, and the scoring traffic if it is read."""
         if traffic not in self._keys:
             names = ALL_TABLES if traffic else [n for n in ALL_TABLES if n not in ("inference_log", "ground_truth")]
-            salt = f"{code_version()}|{self.windows}|{self.split}"
-            self._keys[traffic] = lake.fingerprint(self.spark, [table_path(self.data_dir, n) for n in names], salt)
+            self._keys[traffic] = lake.fingerprint(self.spark, [table_path(self.data_dir, n) for n in names], code_version())
         return self._keys[traffic]
 
-    def path(self, *parts: str, traffic: bool = False) -> str:
-        return workspace_path(self.spark, "stages", self.key(traffic), *parts)
+    def path(self, *parts: str, traffic: bool = False, any_settings: bool = False) -> str:
+        """Folder of a stage: under the key of its inputs, and there under the study's settings unless it ignores them."""
+        settings = "any" if any_settings else hashlib.sha256(f"{self.windows}|{self.split}".encode()).hexdigest()[:12]
+        return workspace_path(self.spark, "stages", self.key(traffic), settings, *parts)
 
     def output_path(self, *parts: str) -> str:
         """Folder for a job's written outputs (reports, exports), beside the stages."""
@@ -81,12 +82,13 @@ class Study:
         return workspace_path(self.spark, "streams", hashlib.sha256(self.data_dir.encode()).hexdigest()[:16], name)
 
     def stage(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None,
-              traffic: bool = False) -> DataFrame:
+              traffic: bool = False, any_settings: bool = False) -> DataFrame:
         """Read stage ``name`` if written, else build, write and read it.
 
-        Only a stage with ``traffic`` is built again when captured requests or labels arrive.
+        Only a stage with ``traffic`` is built again when captured requests or labels arrive. Studies
+        with other windows or splits share a stage with ``any_settings``.
         """
-        path = self.path(name, traffic=traffic)
+        path = self.path(name, traffic=traffic, any_settings=any_settings)
         if not lake.exists(self.spark, path + "/_SUCCESS"):
             w = build().write.mode("overwrite")
             if partition_by:

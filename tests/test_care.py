@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from carestrata.operators import coverage
-from carestrata.plans import care, care_sql
+from carestrata.plans import care, care_sql, claims
 from tests.conftest import assert_same_rows, duck_views
 
 CASES = [
@@ -35,10 +36,11 @@ def test_every_event_is_used_or_set_aside(spark, odd_dir):
         assert used[table] + counts.get(table, 0) == keys
 
 
-def test_timeline_of_one_year_reads_one_year(spark, sf001):
-    plan = care.events_stage(care._study(spark, sf001)).where("reason IS NULL AND event_year = 2008")
-    scan = plan._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1]
-    assert "event_year" in scan.split("PushedFilters")[0]
+def test_history_features_read_the_history_year_only(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    plan = claims.history_features_of_cohort(claims._study(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*\(event_year#\d+ <= 2008\)", plan)) == 5
 
 
 def test_spans(spark):
