@@ -2,13 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyspark.sql.functions as F
 
 from carestrata.llm.elias_fano import EliasFano
 from carestrata.llm.factor_machine import fit_quality, score_quality
-from carestrata.llm.ngram_trie import fit_trie, score_texts
+from carestrata.llm.ngram_trie import END, counted_triples, fit_trie, score_texts, summed
 from carestrata.llm.paragraph_sketch import CELLS, fingerprint_versions, likeness, sketch
 from carestrata.llm.string_kernel import fit_languages, identify_languages
 from corpus_pipeline import keep_known_languages
@@ -71,13 +72,66 @@ def test_probabilities(spark):
     assert (total, distinct) == (30 * 31 + 11, 15)
     assert (got[9001].n_tokens, got[9001].n_known) == (1, 1)
     assert math.isclose(got[9002].base_score, math.log10((36 + 0.1) / (total + 0.1 * (distinct + 1))))
-    # After any word, all known words and the unknown one together have probability one.
-    every = [(i, f"great {w}") for i, w in enumerate([*WORDS["en"], "one", "123", "---", "456", "unseen"])]
-    ends = spark.createDataFrame([*every, (100, "great")], "doc_id long, text string")
-    assert all(r.score < 0 for r in score_texts(ends, model).collect())
     assert score_texts(docs, fit_trie(docs.limit(0), shards=2)).count() == len(ODD) + 30
 
 
+def plain_model(texts):
+    """The trie's probabilities from plain counts: a function of the two words before and the word."""
+    rows = [["", *(t or "").lower().split(), ""] for t in texts]
+    words = Counter(w for r in rows for w in r[1:])
+    pairs = Counter(p for r in rows for p in zip(r, r[1:]))
+    triples = Counter(t for r in rows for t in zip(r, r[1:], r[2:]))
+    total, once, twice = sum(words.values()), *(sum(c == k for c in words.values()) for k in (1, 2))
+    discount = max(once, 1) / (max(once, 1) + 2 * twice + 1)
+    kind = lambda n: round(4 * math.log2(n))
+
+    def weights(grams, contexts):
+        new, every = Counter(), Counter()
+        for gram, n in grams.items():
+            k = kind(contexts[gram[:-1]])
+            new[k] += n == 1
+            every[k] += n
+        return lambda n: (new[kind(n)] + 0.5) / (every[kind(n)] + 1) if n > 1 else 1
+
+    singles = {(w,): n for w, n in words.items()}
+    after_one, after_two = weights(pairs, singles), weights(triples, pairs)
+
+    def chance(u, v, w):
+        p = (words[w] - discount if words[w] else discount * len(words)) / total
+        for context, grams, counts, weight in (((v,), pairs, singles, after_one), ((u, v), triples, pairs, after_two)):
+            if None not in context and counts.get(context):
+                s = weight(counts[context])
+                p = (1 - s) * grams[*context, w] / counts[context] + s * p
+        return p
+
+    return chance, words
+
+
+def test_trie_equals_plain_counts(spark):
+    seen = [*texts("en", 40, 5), *texts("de", 3, 6), "One one ONE one one", "", None]
+    other = [*texts("en", 5, 7), "never seen of the of the", "the", "one one one two"]
+    chance, words = plain_model(seen)
+    for u, v in ((None, ""), ("", "the"), ("of", "the"), ("one", "one"), ("new", "of"), ("new", "other")):
+        assert math.isclose(sum(chance(u, v, w) for w in [*words, "unseen"]), 1)
+    model = fit_trie(spark.createDataFrame([(t,) for t in seen], "text string"), shards=3)
+    docs = spark.createDataFrame(list(enumerate(seen + other)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, model).collect()}
+    for i, text in enumerate(seen + other):
+        row = [None, "", *(text or "").lower().split(), ""]
+        want = [math.log10(chance(*row[k:k + 3])) for k in range(len(row) - 2)]
+        # Stored probabilities are off by half a step of 24 per power of ten at most.
+        assert abs(got[i] - sum(want)) <= len(want) / 48 + 1e-9
+
+
+def test_long_runs_are_counted_in_parts():
+    token = np.concatenate(([END], np.random.default_rng(2).integers(1, 9, 1000, dtype=np.uint64) << np.uint64(40), [END, END]))
+    whole = counted_triples(token, 1)[1]
+    parts = [counted_triples(token[k:k + 102], 1)[1] for k in range(0, len(token) - 2, 100)]
+    keys, counts = summed([np.concatenate([p[k] for p in parts]) for k in (0, 1)], np.concatenate([p[2] for p in parts]))
+    want, sums = summed(whole[:2], whole[2])
+    assert all((a == b).all() for a, b in zip([*keys, counts], [*want, sums])) and counts.sum() == len(token) - 2
+
+
 def test_fingerprints(spark):
     rows = [(i, "\n".join(texts("de", 6, i))) for i in (3, 8, 20)] + [(30, "same text"), (31, "same text"), (40, None), (41, "")]
     got = {r.doc_id: r for r in fingerprint_versions(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
