@@ -125,8 +125,8 @@ def test_trie_equals_plain_counts(spark):
 
 def test_long_runs_are_counted_in_parts():
     token = np.concatenate(([END], np.random.default_rng(2).integers(1, 9, 1000, dtype=np.uint64) << np.uint64(40), [END, END]))
-    whole = counted_triples(token, 1)[1]
-    parts = [counted_triples(token[k:k + 102], 1)[1] for k in range(0, len(token) - 2, 100)]
+    (_, whole), = counted_triples(token, 1)
+    parts = [next(counted_triples(token[k:k + 102], 1))[1] for k in range(0, len(token) - 2, 100)]
     keys, counts = summed([np.concatenate([p[k] for p in parts]) for k in (0, 1)], np.concatenate([p[2] for p in parts]))
     want, sums = summed(whole[:2], whole[2])
     assert all((a == b).all() for a, b in zip([*keys, counts], [*want, sums])) and counts.sum() == len(token) - 2
