@@ -89,8 +89,9 @@ def near_words(words: DataFrame) -> DataFrame:
     chunks = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.posexplode(F.array(*_keys(F.col("word"), size))).alias("kind", "key"))
     grams = words.select("word", F.explode(F.flatten(F.transform(
         F.array(size - 1, size, size + 1), lambda s: F.array(*_keys(F.col("word"), s))))).alias("key"))
+    # Spark takes the keys to be as small as the words they are made from, and would broadcast them.
+    met = chunks.join(grams.hint("merge"), "key")
     # A pair can agree in several keys; the first one counts.
-    met = chunks.join(grams, "key")
     front = _half(F.length("near"))
     same_front = F.left("near", front) == F.left("word", front)
     start = F.when(F.col("kind") < 2, front).otherwise(0) + 1
@@ -111,7 +112,8 @@ def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     words = stored(words.select("word", "n").where("word IS NOT NULL AND n IS NOT NULL"))
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("least"), "near")).alias("best"))
-    found = words.join(best, "word", "left")
+    # Vocabularies compress well: their files look small enough to broadcast when their rows are not.
+    found = words.join(best.hint("merge"), "word", "left")
     fits = -F.col("best.least") >= ratio * F.col("n")
     found = stored(found.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                 F.when(fits, F.col("best.near")).alias("form"), F.when(fits, -F.col("best.least")).alias("form_n")))
@@ -121,8 +123,8 @@ def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     roots = found.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     for _ in range(math.ceil(math.log2(steps)) if steps > 1 else 0):
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = stored(roots.join(ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root")))
-    return found.join(roots, "word", "left").select(
+        roots = stored(roots.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root")))
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))
 
 

@@ -48,3 +48,9 @@ def test_words_of_odd_texts(spark):
 def test_long_text_is_cut_between_words(spark):
     text = "lorem " * 400_000
     assert [tuple(r) for r in count_words(spark.createDataFrame([(text,)], "text string")).collect()] == [("lorem", 400_000)]
+
+
+def test_no_vocabulary_is_broadcast(spark):
+    words = spark.createDataFrame([("hello", 9), ("hallo", 3), ("world", 4)], "word string, n long")
+    for table in (near_words(words), group_variants(words)):
+        assert "Broadcast" not in table._jdf.queryExecution().toString()
