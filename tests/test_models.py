@@ -86,3 +86,9 @@ def test_balanced_weights(spark):
     df = spark.createDataFrame([(0.0,)] * 6 + [(1.0,)] * 3 + [(2.0,)] * 1, "label double")
     w = ml.balanced_weights(df)
     assert w == pytest.approx({0.0: 10 / 18, 1.0: 10 / 9, 2.0: 10 / 3})
+
+
+def test_forests_of_few_rows_use_several_tasks():
+    forest, boost = ml.RunSpec("f", "rf"), ml.RunSpec("b", "boost")
+    assert [ml.partitions(n, forest) for n in (0, 170, 17_000, 250_001)] == [1, 1, 8, 11]
+    assert [ml.partitions(n, boost) for n in (0, 170, 17_000, 250_001)] == [1, 1, 1, 11]
