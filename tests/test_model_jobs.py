@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import statistics
+import threading
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +152,15 @@ def test_scores_worklist_and_reports_of_the_champion(spark, data_dir, members, b
             assert report["count", t, p] == sum((r.y_true, r.y_pred) == (t, p) for r in predicted)
     written = spark.read.text(M._study(spark, data_dir).output_path("evaluation_report")).collect()
     assert len(written) == 2 * len(report) and all("metric" in json.loads(r.value) for r in written)
+
+
+def test_runs_fit_side_by_side_and_keep_their_order(spark, monkeypatch):
+    together = threading.Barrier(3)
+
+    def waits_for_the_others(s, run):
+        together.wait(timeout=20)
+        return run
+
+    monkeypatch.setattr(M, "feature_matrix_stage", lambda s: None)
+    monkeypatch.setattr(M, "predictions", waits_for_the_others)
+    assert M.all_predictions(SimpleNamespace(spark=spark), ("a", "b", "c")) == ["a", "b", "c"]
