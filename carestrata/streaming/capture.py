@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from carestrata.operators.encoding import Vocabulary, parse_request
 from carestrata.operators.models import TierModel
+from carestrata.sources import lake
 from carestrata.streaming.traffic import log_stream, new_events
 
-CAPTURE_COLUMNS = ["event_id", "ts", "request", "proba_low", "proba_medium", "proba_high", "predicted_risk",
-                   "status"]
+CAPTURE_SCHEMA = ("event_id string, ts timestamp, request string, proba_low double, proba_medium double, "
+                  "proba_high double, predicted_risk string, status string")
 
 
 def score_requests(batch: DataFrame, model: TierModel, vocab: Vocabulary, fields: list[str]) -> DataFrame:
@@ -50,4 +51,8 @@ def run_capture(spark: SparkSession, log_path: str, model: TierModel, vocab: Voc
 
 
 def capture_log(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/scores").select(*CAPTURE_COLUMNS)
+    """Everything scored so far; no rows before the first micro-batch."""
+    scores = f"{output}/scores"
+    if not lake.exists(spark, scores):
+        return spark.createDataFrame([], CAPTURE_SCHEMA)
+    return spark.read.schema(CAPTURE_SCHEMA).parquet(scores)

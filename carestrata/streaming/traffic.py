@@ -26,7 +26,7 @@ def table_stream(spark: SparkSession, path: str, name: str, files_per_trigger: i
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not lake.is_folder(spark, path):
         folder, _, base = path.rpartition("/")
         stem = base[: -len(".parquet")]
         return reader.option("pathGlobFilter", f"{stem}*.parquet").parquet(folder)

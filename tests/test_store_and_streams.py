@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from carestrata.operators import monitoring as mon
 from carestrata.plans import store
 from carestrata.sources.claims import TABLE_SCHEMAS
-from carestrata.streaming import labels, traffic
+from carestrata.streaming import capture, labels, traffic
 
 T0 = dt.datetime(2024, 3, 1, 10, 0, 0)
 
@@ -72,6 +73,20 @@ def test_traffic_stream_equals_batch_after_restart(spark, tmp_path):
     assert [r[1] for r in batch] == [3, 1, 1, 1]
 
 
+@pytest.mark.parametrize("single_file", [True, False])
+def test_stream_reads_a_table_that_is_a_file_or_a_folder(spark, tmp_path, single_file):
+    table, out = tmp_path / "inference_log.parquet", str(tmp_path / "out")
+    _write(spark, [_log_row("a", 0), _log_row("b", 1)], str(tmp_path / "parts" if single_file else table))
+    if single_file:
+        shutil.copy(next((tmp_path / "parts").glob("*.parquet")), table)
+    traffic.run_windows(spark, str(table), out, str(tmp_path / "ckpt"))
+    assert [r.requests for r in traffic.current_windows(spark, out).collect()] == [2]
+
+
+def test_capture_log_is_empty_before_the_first_batch(spark, tmp_path):
+    assert capture.capture_log(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_each_alarm_is_sent_once(spark, tmp_path):
     sink, schema = str(tmp_path / "alarms"), "window_start timestamp, alarm string, value double"
     first = [(T0, "errors", 2.0), (T0, "latency", 40000.0)]
