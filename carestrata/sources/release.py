@@ -71,11 +71,15 @@ def load_release(spark: SparkSession, folder: str, layout: str) -> dict[str, Dat
 
 
 def changed_rows(source: DataFrame, loaded: DataFrame) -> DataFrame:
-    """One row ``rows_changed``: source rows, repeats counted, without an equal loaded row of their own."""
+    """One row: ``rows`` loaded, and ``rows_changed``, source rows (repeats counted) without an equal loaded row of their own.
+
+    Both come from one pass, as reading compressed text takes most of the time.
+    """
     columns = source.columns
     both = source.withColumn("_side", F.lit(1)).unionByName(loaded.select(*columns).withColumn("_side", F.lit(-1)))
-    left = both.groupBy(*columns).agg(F.sum("_side").alias("_left"))
-    return left.agg(F.coalesce(F.sum(F.greatest("_left", F.lit(0))), F.lit(0)).alias("rows_changed"))
+    left = both.groupBy(*columns).agg(F.sum("_side").alias("_left"), F.count_if(F.col("_side") < 0).alias("_loaded"))
+    return left.agg(F.coalesce(F.sum("_loaded"), F.lit(0)).alias("rows"),
+                    F.coalesce(F.sum(F.greatest("_left", F.lit(0))), F.lit(0)).alias("rows_changed"))
 
 
 def release_report(spark: SparkSession, folder: str, layout: str, sources: dict[str, DataFrame]) -> DataFrame:
@@ -83,7 +87,7 @@ def release_report(spark: SparkSession, folder: str, layout: str, sources: dict[
     report = None
     for name, loaded in load_release(spark, folder, layout).items():
         source = without_empty_text(typed(sources[name], name))
-        row = loaded.agg(F.count("*").alias("rows")).crossJoin(changed_rows(source, loaded)).select(
+        row = changed_rows(source, loaded).select(
             F.lit(layout).alias("layout"), F.lit(name).alias("table_name"), "rows", F.lit(len(loaded.columns)).alias("columns"), "rows_changed")
         report = row if report is None else report.unionByName(row)
     return report

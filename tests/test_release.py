@@ -41,3 +41,9 @@ def test_errors_say_what_is_wrong(spark, tmp_path):
     (tmp_path / "death.csv.gz").write_bytes(gzip.compress(b"person_id\n1\n"))
     with pytest.raises(ValueError, match="lacks the columns death_date"):
         load_release(spark, str(tmp_path), "plain")
+
+
+def test_report_reads_each_file_once(spark, tmp_path):
+    (tmp_path / "care_site.csv.gz").write_bytes(gzip.compress(SITES.encode()))
+    report = release_report(spark, str(tmp_path), "plain", {"care_site": spark.createDataFrame(ROWS, SCHEMA)})
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
