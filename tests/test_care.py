@@ -6,8 +6,9 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from carestrata.operators import coverage
+from carestrata.operators import coverage, timeline
 from carestrata.plans import care, care_sql, claims
 from tests.conftest import assert_same_rows, duck_views
 
@@ -43,6 +44,18 @@ def test_history_features_read_the_history_year_only(spark, sf001):
     assert len(re.findall(r"PartitionFilters: \[[^\]]*\(event_year#\d+ <= 2008\)", plan)) == 5
 
 
+def test_dated_events_are_read_in_one_pass(spark):
+    """The table is made up for the test: a copy, a row without a date and one without a person."""
+    rows = [(1, 7, "2008-01-05", "250.0"), (1, 7, "2008-01-05", "250.0"), (2, 7, "soon", "428"), (3, None, "20091231", None)]
+    tables = {name: spark.createDataFrame(rows, f"{key} long, person_id long, {date} string, {code} string").withColumn("care_site_id", F.lit(9))
+              for name, (key, date, code) in timeline.EVENT_TABLES.items()}
+    events = timeline.dated_events(tables)
+    assert "Exchange" not in events._jdf.queryExecution().executedPlan().toString()
+    years = [(r.event_id, r.person_id, r.event_year, r.source_code) for r in events.where("event_type = 'condition_occurrence'").collect()]
+    assert years == [(1, 7, 2008, "250.0"), (1, 7, 2008, "250.0"), (3, None, 2009, None)]
+    assert events.count() == 3 * len(timeline.EVENT_TABLES)
+
+
 def test_spans(spark):
     person = spark.createDataFrame([(1,), (1,), (2,)], "person_id long")
     rows = [(1, "2008-01-01", "2008-12-31"), (1, "20090101", "2009-03-31"), (1, "2009-02-01", "2009-02-10"), (1, "2009-05-01", "2009-05-01"),
