@@ -108,16 +108,20 @@ def model_path(s: Study, run: str) -> str:
 
 
 def fitted(s: Study, spec: ml.RunSpec) -> ml.TierModel:
-    """The stored model of a run, fitted on the train split and saved on first use."""
+    """The model of a run, fitted on the train split and saved on first use; only later uses load it.
+
+    Loading rebuilds every tree, which takes long for a deep forest.
+    """
     path = model_path(s, spec.run)
-    if not lake.exists(s.spark, f"{path}/spec.json"):
-        held = _labelled_frame(s, (VALIDATION,)) if spec.early_stop else None
-        model = ml.fit(spec, _labelled_frame(s, (TRAIN,)), held)
-        model.save(s.spark, path)
-        if spec.model == "boost":
-            losses = ml.validation_loss_per_round(model, _labelled_frame(s, (VALIDATION,)))
-            losses.write.mode("overwrite").parquet(s.path("models", spec.run + "_validation_loss"))
-    return ml.TierModel.load(s.spark, path)
+    if lake.exists(s.spark, f"{path}/spec.json"):
+        return ml.TierModel.load(s.spark, path)
+    held = _labelled_frame(s, (VALIDATION,)) if spec.early_stop else None
+    model = ml.fit(spec, _labelled_frame(s, (TRAIN,)), held)
+    model.save(s.spark, path)
+    if spec.model == "boost":
+        losses = ml.validation_loss_per_round(model, _labelled_frame(s, (VALIDATION,)))
+        losses.write.mode("overwrite").parquet(s.path("models", spec.run + "_validation_loss"))
+    return model
 
 
 def predictions(s: Study, spec: ml.RunSpec) -> DataFrame:

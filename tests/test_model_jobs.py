@@ -154,6 +154,15 @@ def test_scores_worklist_and_reports_of_the_champion(spark, data_dir, members, b
     assert len(written) == 2 * len(report) and all("metric" in json.loads(r.value) for r in written)
 
 
+def test_a_model_is_loaded_only_after_the_run_that_fits_it(spark, data_dir, monkeypatch):
+    loaded = []
+    monkeypatch.setattr(M.ml.TierModel, "load", staticmethod(lambda _, path: loaded.append(path)))
+    study, spec = M._study(spark, data_dir), M.ml.RunSpec("logreg-quick", "logreg", max_iter=3)
+    assert M.fitted(study, spec).spec == spec and not loaded
+    M.fitted(study, spec)
+    assert loaded == [M.model_path(study, spec.run)]
+
+
 def test_runs_fit_side_by_side_and_keep_their_order(spark, monkeypatch):
     together = threading.Barrier(3)
 
