@@ -15,9 +15,17 @@ from carestrata.config import DateWindow
 
 
 def parse_date_text(col: str | Column) -> Column:
-    """Text to ``DateType``; null for anything that is not an ISO or compact calendar date."""
-    c = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\r\n\f\x0b"))
-    return F.coalesce(F.try_to_date(c, "yyyy-MM-dd"), F.try_to_date(c, "yyyyMMdd"))
+    """Text to ``DateType``; null for anything that is not an ISO or compact calendar date.
+
+    Nearly all text is a plain date without white space. A cast reads that much faster than a date format
+    does, which raises and catches an error for each value of another shape.
+    """
+    raw = F.col(col) if isinstance(col, str) else col
+    dashed = F.concat_ws("-", F.substring(raw, 1, 4), F.substring(raw, 5, 2), F.substring(raw, 7, 2))
+    c = F.btrim(raw, F.lit(" \t\r\n\f\x0b"))
+    return (F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), raw.try_cast("date"))
+            .when(raw.rlike(r"^[0-9]{8}\z"), dashed.try_cast("date"))
+            .otherwise(F.coalesce(F.try_to_date(c, "yyyy-MM-dd"), F.try_to_date(c, "yyyyMMdd"))))
 
 
 def in_window(date_col: str | Column, window: DateWindow | None) -> Column:

@@ -28,6 +28,13 @@ def test_parse_date_text(spark):
                    None, None]
 
 
+def test_dates_have_one_of_two_shapes(spark):
+    """Text that a plain cast would read as a date, or that only looks like one."""
+    values = ["2009-2-3", "2009-02-3T", "2009-02-03 10:00", "2009-02-03T", "-2009-01-1", "2009-2-3\n", "20090229", "2009-02-03\n", "\t20080229"]
+    got = [r.d for r in _one_col(spark, values, "string").select(parse_date_text("x").alias("d")).collect()]
+    assert got == [None] * 7 + [dt.date(2009, 2, 3), dt.date(2008, 2, 29)]
+
+
 def test_code_prefix_and_family(spark):
     values = ["25000", "250.00", " 4280", "0389", "V5861", "E8889", "42", "", None, "49121", "1400"]
     rows = _one_col(spark, values, "string").select(code_prefix("x").alias("p")).select(
