@@ -6,10 +6,12 @@ import datetime as dt
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carestrata.operators import monitoring as mon
 from carestrata.plans import store
+from carestrata.plans.study import OPEN_FILES, Study
 from carestrata.sources.claims import TABLE_SCHEMAS
 from carestrata.streaming import capture, labels, traffic
 
@@ -37,6 +39,19 @@ def test_ingest_rerun_skips_unchanged_sources(spark, sf0001, tmp_path):
                                                                    spark.read.parquet(f"{lake_dir}/{name}").columns]
 
 
+def test_stage_with_folders_keeps_files_open_instead_of_sorting(spark, sf0001, monkeypatch):
+    name, files = OPEN_FILES
+    before, seen, write = spark.conf.get(name), [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        seen.append(spark.conf.get(name))
+        write(writer, path)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = Study(spark, sf0001).stage("remainders", lambda: spark.range(90).withColumn("k", F.col("id") % 3), partition_by=["k"])
+    assert {r.k: r["count"] for r in rows.groupBy("k").count().collect()} == {0: 30, 1: 30, 2: 30}
+    assert seen == [str(files)] and spark.conf.get(name) == before
+
+
 def test_feature_records_are_idempotent_per_load(spark, tmp_path):
     rows = [(1, "train", "Low", 3, None), (2, "test", "High", None, "CA")]
     table = spark.createDataFrame(rows, "person_id long, split string, risk_class string, total_visits long, "
