@@ -92,3 +92,19 @@ def test_forests_of_few_rows_use_several_tasks():
     forest, boost = ml.RunSpec("f", "rf"), ml.RunSpec("b", "boost")
     assert [ml.partitions(n, forest) for n in (0, 170, 17_000, 250_001)] == [1, 1, 8, 11]
     assert [ml.partitions(n, boost) for n in (0, 170, 17_000, 250_001)] == [1, 1, 1, 11]
+
+
+def test_tasks_share_the_trees_of_a_forest(spark, tmp_path):
+    rnd = random.Random(5)
+    rows = [(i, CLASSES[i % 3], [i % 3 + rnd.gauss(0, 0.8), rnd.gauss(0, 1.0)]) for i in range(4_100)]
+    train = ml.as_training_frame(spark.createDataFrame(rows, "person_id long, risk_class string, features array<double>"))
+    model = ml.fit(ml.RunSpec("rf-shared", "rf", trees=7, depth=4), train)
+    assert [m.getNumTrees for m in model.parts] == [3, 2, 2]
+    assert len({t.toDebugString.split("\n", 1)[1] for m in model.parts for t in m.trees}) == 7  # no part repeats another
+    model.save(spark, str(tmp_path / "rf"))
+    held = train.where("person_id < 60").orderBy("person_id")
+    votes = [[t.predictProbability(r.features).toArray() for m in model.parts for t in m.trees] for r in held.collect()]
+    for r, trees in zip(ml.TierModel.load(spark, str(tmp_path / "rf")).probabilities(held).collect(), votes):
+        assert [r.proba_low, r.proba_medium, r.proba_high] == pytest.approx(list(sum(trees) / 7))
+    importances = sum(t.featureImportances.toArray() for m in model.parts for t in m.trees) / 7
+    assert model.importances() == pytest.approx(list(importances))
